@@ -55,9 +55,9 @@ def tag_vertices(edges: DataFrame) -> DataFrame:
     return edges.select("tag").distinct()
 
 
-def tag_arrays(edges: DataFrame) -> DataFrame:
-    """Per user the ascending array of its tag ids (small: one user's interests)."""
-    return edges.groupBy("user_id").agg(F.array_sort(F.collect_set("tag_id")).alias("tags"))
+def tag_arrays(edges: DataFrame, key: str = "tag_id") -> DataFrame:
+    """Per user the ascending array of its tags (small: one user's interests)."""
+    return edges.groupBy("user_id").agg(F.array_sort(F.collect_set(key)).alias("tags"))
 
 
 def combinations_expr(array_col: str, m: int) -> F.Column:
@@ -76,18 +76,18 @@ def combinations_expr(array_col: str, m: int) -> F.Column:
     return F.expr(level(0, "1"))
 
 
-def derive_friendships(edges: DataFrame, min_shared: int = 2) -> DataFrame:
+def derive_friendships(edges: DataFrame, min_shared: int = 2, key: str = "tag_id") -> DataFrame:
     """Ordered pairs (src, dst, shared_count) of users sharing at least ``min_shared`` tags.
 
     Each user emits its ``min_shared``-element tag combinations; users meeting on a
     combination share at least that many tags, so every joined pair is a friendship
     and no pair sharing fewer tags is ever produced.  A pair is kept only under the
     smallest combination of its shared tags, which removes repeats without a shuffle.
-    Both directions are emitted.
+    Both directions are emitted.  ``key`` names the tag column (an id or the text).
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
-    arrays = tag_arrays(edges).where(F.size("tags") >= min_shared)
+    arrays = tag_arrays(edges, key).where(F.size("tags") >= min_shared)
     keyed = arrays.select("user_id", "tags", F.explode(combinations_expr("tags", min_shared)).alias("combo"))
     a = keyed.alias("a")
     b = keyed.alias("b")
