@@ -10,16 +10,26 @@ key has; only the per-event step is Python.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 Step = Callable[[Any, dict], tuple[Any, dict]]
 
 
+def _ship_by_value(*functions: Callable) -> None:
+    """Send the step code with the task, so executors need not have this package installed."""
+    for name in {__name__, *(f.__module__ for f in functions)}:
+        module = sys.modules.get(name)
+        if module is not None and name != "__main__":
+            cloudpickle.register_pickle_by_value(module)
+
+
 def fold_by_key(
     df: DataFrame,
     key: str,
@@ -35,6 +45,7 @@ def fold_by_key(
     to the session's shuffle partition count.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    _ship_by_value(start, step)
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

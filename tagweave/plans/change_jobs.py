@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagweave.operators import audit as A
+from tagweave.operators import cache as K
 from tagweave.operators import changes as C
 from tagweave.operators import quality as Q
 from tagweave.operators.graph import InterestGraph, category_tags
@@ -96,14 +97,18 @@ def add_tags_bulk_job(spark: SparkSession, tables_dir: str, out: str | None = No
     return outcomes
 
 
-def apply_change_batch(tables: dict[str, DataFrame], requests: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+def apply_change_batch(
+    tables: dict[str, DataFrame], requests: DataFrame
+) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
     """Apply a whole change log in seq order across all kinds.
 
     Each kind is decided by its own rules against the state left by every
     request with a smaller seq: deactivations end an account's activity for later
     requests, set_level sees interests added earlier, and bulk tags see edges
-    added by earlier interests.  Returns one outcome per request and the new
-    accounts, account_interests, photos, connections and interest_edges.
+    added by earlier interests.  Returns one outcome per request, the new
+    accounts, account_interests, photos, connections and interest_edges, and the
+    users whose tags or activity changed (accepted interests, bulk tags that
+    added an edge, deactivations).
     """
     accounts, interests, categories = tables["accounts"], tables["account_interests"], tables["interest_categories"]
     deact_out, first_deact = C.deactivations(accounts, requests)
@@ -121,7 +126,7 @@ def apply_change_batch(tables: dict[str, DataFrame], requests: DataFrame) -> tup
 
     g = InterestGraph.from_tables(accounts, categories, interests)
     named = interests_added.join(category_tags(categories), "category_id").select("user_id", "tag", "seq")
-    tags_out, new_edges, _ = C.add_tags_bulk(state, g.edges.select("user_id", "tag"), requests, named)
+    tags_out, new_edges, tagged = C.add_tags_bulk(state, g.edges.select("user_id", "tag"), requests, named)
     new_edges = new_edges.unionByName(named.select("user_id", "tag")).distinct()
 
     applied_bios = bio_out.where(F.col("outcome") == "applied").select("seq", "user_id", "bio").unionByName(
@@ -155,7 +160,11 @@ def apply_change_batch(tables: dict[str, DataFrame], requests: DataFrame) -> tup
         "connections": new_connections,
         "interest_edges": new_edges,
     }
-    return outcomes, new_tables
+    changed = (
+        interests_added.select("user_id").unionByName(tagged)
+        .unionByName(first_deact.select("user_id")).distinct()
+    )
+    return outcomes, new_tables, changed
 
 
 CHANGE_TABLES = ["accounts", "interest_categories", "account_interests", "photos", "connections"]
@@ -165,13 +174,36 @@ def apply_change_batch_job(spark: SparkSession, tables_dir: str, out: str | None
     """Apply the change log; write outcomes and new snapshots under ``out``."""
     out = out or run_dir(spark, "change_batch")
     t = Tables(spark, tables_dir)
-    outcomes, new_tables = apply_change_batch({n: t[n] for n in CHANGE_TABLES}, t.change_requests)
+    outcomes, new_tables, _ = apply_change_batch({n: t[n] for n in CHANGE_TABLES}, t.change_requests)
     outcomes = _write(outcomes, f"{out}/outcomes")
     for name, df in new_tables.items():
         _write(df, f"{out}/{name}")
     return outcomes
 
 
+def refresh_after_changes(spark: SparkSession, tables: dict[str, DataFrame], requests: DataFrame,
+                          stored: DataFrame, as_of, out: str, seeds: DataFrame | None = None) -> DataFrame:
+    """Apply a change batch, drop stored results of changed users, refresh every seed.
+
+    Writes the new table snapshots, the dropped-results report and the new
+    result store under ``out``; returns the refreshed rows.  Seeds default to
+    every user of the graph built from the new tables.
+    """
+    outcomes, new_tables, changed = apply_change_batch(tables, requests)
+    _write(outcomes, f"{out}/outcomes")
+    written = {name: _write(df, f"{out}/tables/{name}") for name, df in new_tables.items()}
+    changed = _write(changed, f"{out}/changed_users")
+    dropped, remaining = K.invalidate_recommendations(stored, changed)
+    _write(dropped, f"{out}/dropped")
+    remaining = _write(remaining, f"{out}/remaining")
+    g = InterestGraph.from_tables(written["accounts"], tables["interest_categories"],
+                                  written["account_interests"]).persist()
+    who = seeds if seeds is not None else g.vertices.select("user_id")
+    refreshed = _write(K.refresh_recommendations(remaining, g, who, as_of), f"{out}/refreshed")
+    _write(K.new_store(remaining, refreshed), f"{out}/store")
+    return refreshed
+
+
 def register_users_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "registrations")
     t = Tables(spark, tables_dir)
