@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from tagweave.functions.fold import fold_by_key
 from tagweave.functions.timeutil import utc_lit
+from tagweave.sources.storage import path_exists
 
 SECOND = 1_000_000
 
@@ -187,15 +188,12 @@ class LockoutStream:
 
     def _load(self, batch_id: int) -> tuple[DataFrame, DataFrame, int | None]:
         path = self._state_dir(batch_id)
-        try:
-            emails = self.spark.read.schema(STATE).parquet(f"{path}/emails")
-            pending = self.spark.read.schema(PENDING).parquet(f"{path}/pending")
-            meta = self.spark.read.schema(META).parquet(f"{path}/meta").first()
-            return emails, pending, (meta["max_ts_us"] if meta else None)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            return (self.spark.createDataFrame([], STATE), self.spark.createDataFrame([], PENDING), None)
+        if batch_id < 0 or not path_exists(self.spark, f"{path}/meta"):
+            return self.spark.createDataFrame([], STATE), self.spark.createDataFrame([], PENDING), None
+        emails = self.spark.read.schema(STATE).parquet(f"{path}/emails")
+        pending = self.spark.read.schema(PENDING).parquet(f"{path}/pending")
+        meta = self.spark.read.schema(META).parquet(f"{path}/meta").first()
+        return emails, pending, (meta["max_ts_us"] if meta else None)
 
     def _decide(self, emails: DataFrame, ready: DataFrame) -> DataFrame:
         start, step = make_step(self.rules)
@@ -222,12 +220,9 @@ class LockoutStream:
 
     def last_batch(self) -> int:
         """Id of the newest batch whose state was written, or -1."""
-        try:
-            top = self.spark.read.parquet(f"{self.root}/batches").agg(F.max("batch")).first()[0]
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
+        if not path_exists(self.spark, f"{self.root}/batches"):
             return -1
+        top = self.spark.read.parquet(f"{self.root}/batches").agg(F.max("batch")).first()[0]
         return -1 if top is None else int(top)
 
     def drain(self) -> None:
