@@ -178,12 +178,20 @@ def suggested_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int = 15
     User s ≠ u supports t ∈ T(s) − T(u) when s shares a tag with u; or s is a
     friend of a user sharing a tag with u; or s is two or three friend steps
     from u (walks); or some friend a ≠ s of u shares with s a tag other than t.
-    The last rule depends on t: it is kept as the single tag such an s may not
-    support (null when s supports all).  Each hop is deduplicated before the next.
+
+    Friends always share tags, so a friend of u shares a tag with u: two friend
+    steps are already covered by "friend of a user sharing a tag", and the third
+    step only needs to start from users not sharing a tag with u.  Likewise the
+    last rule only adds users through tags u does not hold.  All supporter rows
+    go through one aggregate per (u, s), which keeps the single tag such an s may
+    not support (null when it supports every tag).  Held tags are removed after
+    counting, when there are far fewer rows.
     """
     e = g.edges.select("user_id", "tag_id")
     f = _directed(g.friends)
     seed_tags = restrict(e, seeds)
+    seeded_f = restrict(f, seeds, "src")
+    none = F.lit(None).cast("long")
     # Users sharing a tag with the seed (other than the seed).
     near = (
         seed_tags.alias("s").join(e.alias("o"), F.col("s.tag_id") == F.col("o.tag_id"))
@@ -194,48 +202,50 @@ def suggested_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int = 15
     near_friends = near.alias("n").join(f.alias("f"), F.col("n.s") == F.col("f.src")).select(
         F.col("n.u").alias("u"), F.col("f.dst").alias("s")
     )
-    seeded_f = restrict(f, seeds, "src").join(seed_tags.select("user_id").distinct(),
-                                              F.col("src") == F.col("user_id"), "left_semi")
+    # Third friend step, from two-step users that do not share a tag with the seed
+    # (the seed itself is two steps away whenever it has a friend).
     hop2 = seeded_f.alias("a").join(f.alias("b"), F.col("a.dst") == F.col("b.src")).select(
         F.col("a.src").alias("u"), F.col("b.dst").alias("s")
     ).distinct()
-    hop3 = hop2.alias("h").join(f.alias("c"), F.col("h.s") == F.col("c.src")).select(
+    outer = hop2.join(near, ["u", "s"], "left_anti").where(F.col("u") != F.col("s"))
+    hop3 = outer.alias("h").join(f.alias("c"), F.col("h.s") == F.col("c.src")).select(
         F.col("h.u").alias("u"), F.col("c.dst").alias("s")
     )
-    anywhere = (
-        near.unionByName(near_friends).unionByName(hop2).unionByName(hop3)
-        .where(F.col("u") != F.col("s"))
-        .select("u", "s", F.lit(None).cast("long").alias("except_tag"))
-    )
-    # Tags held by a seed's friends, with how many friends hold each and which one
-    # when it is a single friend.
+    # Tags the seed lacks, held by its friends: how many friends hold each, and
+    # which one when it is a single friend.
+    held = e.select(F.col("user_id").alias("u"), "tag_id")
     friend_tags = (
         seeded_f.join(e, F.col("dst") == F.col("user_id"))
-        .groupBy(F.col("src").alias("u"), "tag_id")
+        .select(F.col("src").alias("u"), "tag_id", "dst")
+        .join(held, ["u", "tag_id"], "left_anti")
+        .groupBy("u", "tag_id")
         .agg(F.count(F.lit(1)).alias("holders"), F.min("dst").alias("holder"))
     )
     via_friend = (
         friend_tags.join(e.select(F.col("user_id").alias("s"), "tag_id"), "tag_id")
         .where((F.col("s") != F.col("u")) & ((F.col("holders") > 1) | (F.col("holder") != F.col("s"))))
-        .groupBy("u", "s")
-        .agg(F.min("tag_id").alias("lo"), F.max("tag_id").alias("hi"))
-        .select("u", "s", F.when(F.col("lo") == F.col("hi"), F.col("lo")).alias("except_tag"))
+        .select("u", "s", F.col("tag_id").alias("x"))
     )
-    support = (
-        anywhere.unionByName(via_friend)
-        .groupBy("u", "s")
-        .agg(
-            F.when(F.count_if(F.col("except_tag").isNull()) > 0, F.lit(None).cast("long"))
-            .otherwise(F.min("except_tag")).alias("except_tag")
-        )
+    rows = (
+        near.select("u", "s", none.alias("x"))
+        .unionByName(near_friends.select("u", "s", none.alias("x")))
+        .unionByName(hop3.select("u", "s", none.alias("x")))
+        .unionByName(via_friend)
+        .where(F.col("u") != F.col("s"))
+    )
+    # Partition once by seed: deduplicating supporters and counting their tags
+    # then need no further shuffle (the tag lookup is broadcast when it is small).
+    support = rows.repartition("u").groupBy("u", "s").agg(
+        F.when(F.count_if(F.col("x").isNull()) > 0, none)
+        .when(F.min("x") == F.max("x"), F.min("x"))
+        .otherwise(none).alias("except_tag")
     )
-    held = e.select(F.col("user_id").alias("u"), F.col("tag_id").alias("t"))
     votes = (
         support.join(e.select(F.col("user_id").alias("s"), F.col("tag_id").alias("t")), "s")
         .where(F.col("except_tag").isNull() | (F.col("t") != F.col("except_tag")))
-        .join(held, ["u", "t"], "left_anti")
         .groupBy("u", "t")
         .agg(F.count(F.lit(1)).alias("popularity"))
+        .join(held.select("u", F.col("tag_id").alias("t")), ["u", "t"], "left_anti")
     )
     names = g.tags.select(F.col("tag_id").alias("t"), "tag")
     best = top_k(votes.join(names, "t"), "u", [F.desc("popularity"), F.asc("tag")], k)
