@@ -45,6 +45,28 @@ def prior_count(
     )
 
 
+def prior_max(
+    df: DataFrame,
+    order: str,
+    value: str,
+    name: str,
+    range_width: int = DEFAULT_RANGE,
+) -> DataFrame:
+    """Add column ``name``: the largest ``value`` among rows with a smaller ``order``.
+
+    Null for the first row.  Computed per range of ``order`` plus a running
+    maximum over the (few) per-range maxima, as for :func:`prior_count`.
+    """
+    d = df.withColumn("_rng", F.floor(F.col(order) / F.lit(range_width)).cast("long"))
+    local = Window.partitionBy("_rng").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_local", F.max(value).over(local))
+    tops = d.groupBy("_rng").agg(F.max(value).alias("_top"))
+    earlier = Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tops.select(F.col("_rng").alias("_r"), F.max("_top").over(earlier).alias("_off"))
+    joined = d.join(offsets, d["_rng"] == offsets["_r"], "left")
+    return joined.withColumn(name, F.greatest("_off", "_local")).drop("_rng", "_local", "_r", "_off")
+
+
 def serial_ids(
     df: DataFrame,
     order: str,

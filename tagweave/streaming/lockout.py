@@ -24,11 +24,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagweave.functions.fold import fold_by_key
+from tagweave.functions.ordering import prior_max
 from tagweave.functions.timeutil import utc_lit
 from tagweave.sources.storage import path_exists
 
@@ -206,10 +207,9 @@ class LockoutStream:
         emails, pending, max_prev = self._load(batch_id - 1)
         arrived = batch.select("seq", "email", "password_ok", F.unix_micros("ts").alias("ts_us"))
         # Largest time among attempts with a smaller seq: the carried maximum and a
-        # running maximum within the batch (the batch is one trigger's worth).
-        before = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-        seen = F.greatest(F.max("ts_us").over(before), F.lit(max_prev))
-        arrived = arrived.withColumn("_seen", seen).persist()
+        # running maximum within the batch, computed per range of seq.
+        arrived = prior_max(arrived, "seq", "ts_us", "_before")
+        arrived = arrived.withColumn("_seen", F.greatest("_before", F.lit(max_prev))).drop("_before").persist()
         kept = arrived.where(F.col("_seen").isNull() | (F.col("ts_us") >= F.col("_seen") - F.lit(self.delay_us)))
         top = arrived.agg(F.max("ts_us")).first()[0]
         max_now = max(v for v in (max_prev, top) if v is not None) if (max_prev is not None or top is not None) else None
