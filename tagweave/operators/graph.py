@@ -88,7 +88,9 @@ def derive_friendships(edges: DataFrame, min_shared: int = 2, key: str = "tag_id
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
     arrays = tag_arrays(edges, key).where(F.size("tags") >= min_shared)
-    keyed = arrays.select("user_id", "tags", F.explode(combinations_expr("tags", min_shared)).alias("combo"))
+    keyed = spread(
+        arrays.select("user_id", "tags", F.explode(combinations_expr("tags", min_shared)).alias("combo")), "combo"
+    )
     a = keyed.alias("a")
     b = keyed.alias("b")
     shared = F.array_intersect(F.col("a.tags"), F.col("b.tags"))
@@ -155,6 +157,18 @@ def restrict(df: DataFrame, seeds: DataFrame | None, column: str = "user_id") ->
     return df.join(keys, F.col(column) == F.col("_seed"), "left_semi")
 
 
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` on ``cols`` into the session's shuffle partition count.
+
+    Used on the driving side of a join whose output is much larger than its
+    inputs: a small input may otherwise be coalesced into one partition, and the
+    whole expansion would run in one task.  The explicit count is kept by
+    adaptive execution.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
+
+
 def top_k(df: DataFrame, part: str, order: list, k: int, name: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows per ``part`` by ``order`` and number them from 1.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.operators.graph import InterestGraph, restrict, tag_arrays, top_k
+from tagweave.operators.graph import InterestGraph, restrict, spread, tag_arrays, top_k
 from tagweave.sources.storage import cut_lineage
 
 
@@ -20,8 +20,8 @@ def _directed(friends: DataFrame) -> DataFrame:
 
 def _two_hop(friends: DataFrame, seeds: DataFrame | None) -> DataFrame:
     """(user_id, other) for every friend-of-friend walk from a seed, other ≠ seed."""
-    first = restrict(_directed(friends), seeds, "src").alias("a")
-    second = _directed(friends).alias("b")
+    first = spread(restrict(_directed(friends), seeds, "src"), "dst").alias("a")
+    second = spread(_directed(friends), "src").alias("b")
     return first.join(second, F.col("a.dst") == F.col("b.src")).where(
         F.col("b.dst") != F.col("a.src")
     ).select(F.col("a.src").alias("user_id"), F.col("b.dst").alias("other"))
@@ -78,8 +78,8 @@ def _shared_candidates(g: InterestGraph, seeds: DataFrame | None, k: int) -> Dat
         listed = ranked.where(F.col("_n") <= limit).select("subset", F.col("user_id").alias("candidate_id"))
         crowded = ranked.where(F.col("_n") == limit + 1).select("subset")
         found.append(
-            restrict(level.select("user_id", "subset"), seeds)
-            .join(listed, "subset")
+            spread(restrict(level.select("user_id", "subset"), seeds), "subset")
+            .join(spread(listed, "subset"), "subset")
             .where(F.col("candidate_id") != F.col("user_id"))
             .select("user_id", "candidate_id")
         )
@@ -150,8 +150,10 @@ def collaborative_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int
     cooc = pairs.groupBy("x", "t").agg(F.count(F.lit(1)).alias("both"))
     mine = restrict(e, seeds).select("user_id", F.col("tag_id").alias("x"))
     held = e.select("user_id", F.col("tag_id").alias("t"))
+    # Both sides are spread on the tag, so the expansion runs in parallel
+    # whichever side adaptive execution decides to broadcast.
     scores = (
-        mine.join(cooc, "x").groupBy("user_id", "t").agg(F.sum("both").alias("score"))
+        spread(mine, "x").join(spread(cooc, "x"), "x").groupBy("user_id", "t").agg(F.sum("both").alias("score"))
         .join(held, ["user_id", "t"], "left_anti")
     )
     rank = F.rank().over(Window.partitionBy("user_id").orderBy(F.desc("score")))
@@ -194,7 +196,8 @@ def suggested_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int = 15
     none = F.lit(None).cast("long")
     # Users sharing a tag with the seed (other than the seed).
     near = (
-        seed_tags.alias("s").join(e.alias("o"), F.col("s.tag_id") == F.col("o.tag_id"))
+        spread(seed_tags, "tag_id").alias("s")
+        .join(spread(e, "tag_id").alias("o"), F.col("s.tag_id") == F.col("o.tag_id"))
         .where(F.col("o.user_id") != F.col("s.user_id"))
         .select(F.col("s.user_id").alias("u"), F.col("o.user_id").alias("s"))
         .distinct()
@@ -204,7 +207,7 @@ def suggested_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int = 15
     )
     # Third friend step, from two-step users that do not share a tag with the seed
     # (the seed itself is two steps away whenever it has a friend).
-    hop2 = seeded_f.alias("a").join(f.alias("b"), F.col("a.dst") == F.col("b.src")).select(
+    hop2 = spread(seeded_f, "dst").alias("a").join(spread(f, "src").alias("b"), F.col("a.dst") == F.col("b.src")).select(
         F.col("a.src").alias("u"), F.col("b.dst").alias("s")
     ).distinct()
     outer = hop2.join(near, ["u", "s"], "left_anti").where(F.col("u") != F.col("s"))
@@ -222,7 +225,7 @@ def suggested_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int = 15
         .agg(F.count(F.lit(1)).alias("holders"), F.min("dst").alias("holder"))
     )
     via_friend = (
-        friend_tags.join(e.select(F.col("user_id").alias("s"), "tag_id"), "tag_id")
+        spread(friend_tags, "tag_id").join(spread(e.select(F.col("user_id").alias("s"), "tag_id"), "tag_id"), "tag_id")
         .where((F.col("s") != F.col("u")) & ((F.col("holders") > 1) | (F.col("holder") != F.col("s"))))
         .select("u", "s", F.col("tag_id").alias("x"))
     )
