@@ -42,15 +42,19 @@ def user_profiles(accounts: DataFrame, photos: DataFrame) -> DataFrame:
 
 
 def photo_gallery(accounts: DataFrame, photos: DataFrame) -> DataFrame:
-    """Every account's photos, oldest first, with the account's total and profile flag."""
+    """Every account's photos, oldest first, with the account's total and profile flag.
+
+    The total is an aggregate joined back (combined map-side), not a window over
+    the whole account, so an account with very many photos is never buffered;
+    the position is a streaming row number over the account's sorted photos.
+    """
     owned = photos.join(accounts.select("user_id"), "user_id", "left_semi")
+    totals = owned.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
     ordered = Window.partitionBy("user_id").orderBy("uploaded_at", "photo_id")
-    whole = Window.partitionBy("user_id")
     return owned.select(
         "user_id", "photo_id", "url", "caption", "uploaded_at",
         F.row_number().over(ordered).alias("position"),
-        F.count(F.lit(1)).over(whole).alias("total"),
-    ).withColumn("is_profile", F.col("position") == 1)
+    ).join(totals, "user_id").withColumn("is_profile", F.col("position") == 1)
 
 
 def page_users(accounts: DataFrame, limit: int = 20, offset: int = 0) -> DataFrame:
