@@ -32,7 +32,7 @@ def _ship_by_value(*functions: Callable) -> None:
 
 def fold_by_key(
     df: DataFrame,
-    key: str,
+    key: str | list[str],
     order: list[str],
     start: Callable[[dict], Any],
     step: Step,
@@ -41,9 +41,11 @@ def fold_by_key(
 ) -> DataFrame:
     """Apply ``step(state, row) -> (state, output row)`` to each key's rows in ``order``.
 
-    ``start(first_row)`` gives the initial state of a key.  ``partitions`` defaults
-    to the session's shuffle partition count.
+    ``key`` is a column or a list of columns.  ``start(first_row)`` gives the
+    initial state of a key.  ``partitions`` defaults to the session's shuffle
+    partition count.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     _ship_by_value(start, step)
     names = [f.name for f in schema.fields]
@@ -54,7 +56,7 @@ def fold_by_key(
         for batch in batches:
             out = []
             for row in batch.to_dict("records"):
-                k = row[key]
+                k = tuple(row[c] for c in keys)
                 if k != current:
                     current, state = k, start(row)
                 state, emitted = step(state, row)
@@ -62,4 +64,4 @@ def fold_by_key(
             if out:
                 yield pd.DataFrame(out, columns=names)
 
-    return df.repartition(n, key).sortWithinPartitions(key, *order).mapInPandas(run, schema)
+    return df.repartition(n, *keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)

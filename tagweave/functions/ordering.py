@@ -18,20 +18,22 @@ DEFAULT_RANGE = 1 << 16
 def prior_count(
     df: DataFrame,
     keys: list[str],
-    order: str,
+    order: str | list[str],
     flag: Column,
     name: str,
     range_width: int = DEFAULT_RANGE,
 ) -> DataFrame:
-    """Add column ``name``: rows with the same ``keys``, a smaller ``order`` and ``flag`` true.
+    """Add column ``name``: rows with the same ``keys``, earlier in ``order`` and ``flag`` true.
 
-    ``order`` must be unique within a key (a request sequence number).  Null keys
-    form their own group.
+    ``order`` is a column, or a list of columns compared in turn, that is unique
+    within a key (a request sequence number, or a time and a sequence number).
+    Ranges are taken on its first, numeric column.  Null keys form their own group.
     """
-    d = df.withColumn("_rng", F.floor(F.col(order) / F.lit(range_width)).cast("long")).withColumn(
+    order = [order] if isinstance(order, str) else list(order)
+    d = df.withColumn("_rng", F.floor(F.col(order[0]) / F.lit(range_width)).cast("long")).withColumn(
         "_flag", F.coalesce(flag.cast("long"), F.lit(0))
     )
-    local = Window.partitionBy(*keys, "_rng").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = Window.partitionBy(*keys, "_rng").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_local", F.coalesce(F.sum("_flag").over(local), F.lit(0)))
     totals = d.groupBy(*keys, "_rng").agg(F.sum("_flag").alias("_tot"))
     earlier = Window.partitionBy(*keys).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)

@@ -24,12 +24,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagweave.functions.fold import fold_by_key
-from tagweave.functions.ordering import prior_max
+from tagweave.functions.ordering import prior_count, prior_max
 from tagweave.functions.timeutil import utc_lit
 from tagweave.sources.storage import path_exists
 
@@ -120,11 +120,46 @@ def _finish(decisions: DataFrame) -> DataFrame:
     )
 
 
+def segments(prepared: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Add ``_segment``: the number of certain resets of the email up to each attempt.
+
+    A right password on an active account is certainly ``ok`` when no failure of
+    the same email came within the block period before it, since only a failure
+    can start a block; after it the state is empty whatever came before.  Each
+    email's history is therefore cut at those attempts, and the pieces are
+    folded independently, so an email with a large share of all attempts does
+    not pass through one task.  The latest earlier failure is found per block
+    period (the current and the previous one suffice); the reset count uses
+    per-range offsets, so no window spans a whole email.
+    """
+    block_us = rules.block_s * SECOND
+    failed = F.col("_active").isNull() | ~F.col("password_ok")
+    d = prepared.withColumn("_period", F.floor(F.col("ts_us") / F.lit(block_us)).cast("long")).withColumn(
+        "_fail_us", F.when(failed, F.col("ts_us"))
+    )
+    earlier = Window.partitionBy("email", "_period").orderBy("ts_us", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_local_fail", F.max("_fail_us").over(earlier))
+    previous = d.groupBy("email", (F.col("_period") + 1).alias("_period")).agg(F.max("_fail_us").alias("_prev_fail"))
+    d = d.join(previous, ["email", "_period"], "left")
+    last_fail = F.greatest("_local_fail", "_prev_fail")
+    reset = (
+        ~failed & F.col("_active") & (last_fail.isNull() | (last_fail <= F.col("ts_us") - F.lit(block_us)))
+    )
+    d = d.withColumn("_reset", reset)
+    d = prior_count(d, ["email"], ["ts_us", "seq"], F.col("_reset"), "_before", range_width=SECOND * 86_400)
+    return d.withColumn("_segment", F.col("_before") + F.col("_reset").cast("long")).drop(
+        "_period", "_fail_us", "_local_fail", "_prev_fail", "_reset", "_before"
+    )
+
+
 def replay(attempts: DataFrame, accounts: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Decide every stored attempt, per email in (ts, seq) order."""
+    """Decide every stored attempt, per email in (ts, seq) order.
+
+    Each email's history is folded in independent segments (see ``segments``).
+    """
     start, step = make_step(rules)
-    prepared = _prepare(attempts, accounts)
-    return _finish(fold_by_key(prepared, "email", ["ts_us", "seq"], start, step, DECISION_US))
+    prepared = segments(_prepare(attempts, accounts), rules)
+    return _finish(fold_by_key(prepared, ["email", "_segment"], ["ts_us", "seq"], start, step, DECISION_US))
 
 
 def lockout_status(decisions: DataFrame, as_of, rules: Rules = Rules()) -> DataFrame:
