@@ -98,14 +98,16 @@ def add_tags_bulk_job(spark: SparkSession, tables_dir: str, out: str | None = No
 
 
 def apply_change_batch(
-    tables: dict[str, DataFrame], requests: DataFrame
+    tables: dict[str, DataFrame], requests: DataFrame, edges: DataFrame | None = None
 ) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
     """Apply a whole change log in seq order across all kinds.
 
     Each kind is decided by its own rules against the state left by every
     request with a smaller seq: deactivations end an account's activity for later
     requests, set_level sees interests added earlier, and bulk tags see edges
-    added by earlier interests.  Returns one outcome per request, the new
+    added by earlier interests.  ``edges`` (user_id, tag) is the current user-tag
+    graph, for example the snapshot written by an earlier batch; by default it is
+    built from the tables.  Returns one outcome per request, the new
     accounts, account_interests, photos, connections and interest_edges, and the
     users whose tags or activity changed (accepted interests, bulk tags that
     added an edge, deactivations).
@@ -124,9 +126,10 @@ def apply_change_batch(
     versioned_out = versioned_out.persist()
     connect_out, new_connections = C.create_connections(accounts, tables["connections"], requests)
 
-    g = InterestGraph.from_tables(accounts, categories, interests)
+    if edges is None:
+        edges = InterestGraph.from_tables(accounts, categories, interests).edges.select("user_id", "tag")
     named = interests_added.join(category_tags(categories), "category_id").select("user_id", "tag", "seq")
-    tags_out, new_edges, tagged = C.add_tags_bulk(state, g.edges.select("user_id", "tag"), requests, named)
+    tags_out, new_edges, tagged = C.add_tags_bulk(state, edges.select("user_id", "tag"), requests, named)
     new_edges = new_edges.unionByName(named.select("user_id", "tag")).distinct()
 
     applied_bios = bio_out.where(F.col("outcome") == "applied").select("seq", "user_id", "bio").unionByName(
@@ -193,15 +196,35 @@ def refresh_after_changes(spark: SparkSession, tables: dict[str, DataFrame], req
     _write(outcomes, f"{out}/outcomes")
     written = {name: _write(df, f"{out}/tables/{name}") for name, df in new_tables.items()}
     changed = _write(changed, f"{out}/changed_users")
-    dropped, remaining = K.invalidate_recommendations(stored, changed)
-    _write(dropped, f"{out}/dropped")
-    remaining = _write(remaining, f"{out}/remaining")
+    invalidate_store(stored, f"{out}/invalidated", users=changed)
+    remaining = stored.sparkSession.read.schema(K.STORE).parquet(f"{out}/invalidated/store")
     g = InterestGraph.from_tables(written["accounts"], tables["interest_categories"],
                                   written["account_interests"]).persist()
+    return refresh_store(remaining, g, as_of, f"{out}/refreshed", seeds)
+
+
+def refresh_store(stored: DataFrame, g: InterestGraph, as_of, out: str, seeds: DataFrame | None = None,
+                  params: dict[str, dict] | None = None) -> DataFrame:
+    """Refresh a result store at ``as_of``; write the new store and the refreshed rows.
+
+    Seeds default to every graph user.  Returns the refreshed rows (one per seed,
+    kind and parameters), read back from ``out/rows``.
+    """
     who = seeds if seeds is not None else g.vertices.select("user_id")
-    refreshed = _write(K.refresh_recommendations(remaining, g, who, as_of), f"{out}/refreshed")
-    _write(K.new_store(remaining, refreshed), f"{out}/store")
-    return refreshed
+    rows = _write(K.refresh_recommendations(stored, g, who, as_of, params), f"{out}/rows")
+    _write(K.new_store(stored, rows), f"{out}/store")
+    return rows
+
+
+def invalidate_store(stored: DataFrame, out: str, users: DataFrame | None = None,
+                     kinds: list[str] | None = None) -> DataFrame:
+    """Drop stored results of ``users`` and ``kinds``; write the remaining store and the report.
+
+    Returns dropped counts per kind and user, read back from ``out/dropped``.
+    """
+    dropped, remaining = K.invalidate_recommendations(stored, users, kinds)
+    _write(remaining, f"{out}/store")
+    return _write(dropped, f"{out}/dropped")
 
 
 def register_users_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -46,6 +46,26 @@ def friendships_report(spark: SparkSession, tables_dir: str, min_shared: int = 2
     return load_graph(spark, tables_dir, 0, min_shared).friends
 
 
+def interest_edges_job(spark: SparkSession, tables_dir: str, limit: int = 0, out: str | None = None) -> DataFrame:
+    """Write the cohort's user–tag edges and its tag vertices; return the edges read back."""
+    out = out or run_dir(spark, "interest_edges")
+    g = load_graph(spark, tables_dir, limit)
+    edges = g.edges.select("user_id", "tag")
+    edges.write.mode("overwrite").parquet(f"{out}/interest_edges")
+    tag_vertices(g.edges).write.mode("overwrite").parquet(f"{out}/tag_vertices")
+    return spark.read.schema(edges.schema).parquet(f"{out}/interest_edges")
+
+
+def friendships_job(spark: SparkSession, tables_dir: str, min_shared: int = 2, out: str | None = None) -> DataFrame:
+    """Write friend edges and the number of unordered friend pairs; return the edges read back."""
+    out = out or run_dir(spark, "friendships")
+    friends = load_graph(spark, tables_dir, 0, min_shared).friends
+    friends.write.mode("overwrite").parquet(f"{out}/friendships")
+    written = spark.read.schema(friends.schema).parquet(f"{out}/friendships")
+    friend_pair_count(written).write.mode("overwrite").parquet(f"{out}/friend_pairs")
+    return written
+
+
 def write_graph(g: InterestGraph, out: str) -> dict[str, DataFrame]:
     """Write the four graph tables under ``out`` and return frames reading them back.
 

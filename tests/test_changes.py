@@ -176,12 +176,11 @@ def test_split_batch_equals_whole_batch(spark, tmp_path):
         mid[name].write.parquet(str(tmp_path / name))
         written[name] = spark.read.schema(SCHEMAS[name]).parquet(str(tmp_path / name))
     written["interest_categories"] = t.interest_categories
-    out2, end, _ = change_jobs.apply_change_batch(written, second)
-    # Bulk tags count edges against the graph, which a rebuilt graph only sees for
-    # interests; compare outcomes of all other kinds, and the tables.
-    other = "kind <> 'add_tags'"
-    assert_same(spark_rows(out1.unionByName(out2).where(other)), spark_rows(whole_out.where(other)), "outcomes")
-    for name in ("accounts", "account_interests", "photos", "connections"):
+    mid["interest_edges"].write.parquet(str(tmp_path / "edges"))
+    edges = spark.read.parquet(str(tmp_path / "edges"))
+    out2, end, _ = change_jobs.apply_change_batch(written, second, edges)
+    assert_same(spark_rows(out1.unionByName(out2)), spark_rows(whole_out), "outcomes")
+    for name in ("accounts", "account_interests", "photos", "connections", "interest_edges"):
         assert_same(spark_rows(end[name]), spark_rows(whole[name]), name)
 
 
