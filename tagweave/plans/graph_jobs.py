@@ -17,7 +17,6 @@ from tagweave.operators.graph import (
     InterestGraph,
     derive_friendships,
     friend_pair_count,
-    interest_edges,
     tag_vertices,
     user_vertices,
 )
