@@ -16,12 +16,13 @@ import time
 import duckdb
 import pytest
 
+from tagweave.session import local_session
+from tagweave.sources.tables import SCHEMAS
+
+# Python-side datetimes compared with Spark's must share Spark's UTC session zone.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from tagweave.session import local_session  # noqa: E402  (time zone must be set first)
-from tagweave.sources.tables import SCHEMAS  # noqa: E402
-
 
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
