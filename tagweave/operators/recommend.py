@@ -184,8 +184,13 @@ def suggested_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int = 15
     Friends always share tags, so a friend of u shares a tag with u: two friend
     steps are already covered by "friend of a user sharing a tag", and the third
     step only needs to start from users not sharing a tag with u.  Likewise the
-    last rule only adds users through tags u does not hold.  All supporter rows
-    go through one aggregate per (u, s), which keeps the single tag such an s may
+    last rule only adds users through tags u does not hold.
+
+    The first two rules depend on u only through its tags: s qualifies when it
+    is in reach(t) = holders(t) ∪ friends(holders(t)) for some t ∈ T(u).  Each
+    reach(t) is made distinct once per tag, so the many paths through different
+    holders of one tag never reach the per-seed rows.  All supporter rows go
+    through one aggregate per (u, s), which keeps the single tag such an s may
     not support (null when it supports every tag).  Held tags are removed after
     counting, when there are far fewer rows.
     """
@@ -194,16 +199,22 @@ def suggested_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int = 15
     seed_tags = restrict(e, seeds)
     seeded_f = restrict(f, seeds, "src")
     none = F.lit(None).cast("long")
+    holders = e.select("tag_id", F.col("user_id").alias("s"))
     # Users sharing a tag with the seed (other than the seed).
     near = (
-        spread(seed_tags, "tag_id").alias("s")
-        .join(spread(e, "tag_id").alias("o"), F.col("s.tag_id") == F.col("o.tag_id"))
-        .where(F.col("o.user_id") != F.col("s.user_id"))
-        .select(F.col("s.user_id").alias("u"), F.col("o.user_id").alias("s"))
+        spread(seed_tags, "tag_id").alias("st")
+        .join(spread(holders, "tag_id").alias("h"), "tag_id")
+        .where(F.col("h.s") != F.col("st.user_id"))
+        .select(F.col("st.user_id").alias("u"), F.col("h.s").alias("s"))
         .distinct()
     )
-    near_friends = near.alias("n").join(f.alias("f"), F.col("n.s") == F.col("f.src")).select(
-        F.col("n.u").alias("u"), F.col("f.dst").alias("s")
+    # Holders of each tag and their friends, once per tag.
+    reach = holders.unionByName(
+        e.join(f, F.col("user_id") == F.col("src")).select("tag_id", F.col("dst").alias("s"))
+    ).distinct()
+    near_or_friends = (
+        spread(seed_tags, "tag_id").join(spread(reach, "tag_id"), "tag_id")
+        .select(F.col("user_id").alias("u"), "s")
     )
     # Third friend step, from two-step users that do not share a tag with the seed
     # (the seed itself is two steps away whenever it has a friend).
@@ -230,8 +241,7 @@ def suggested_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int = 15
         .select("u", "s", F.col("tag_id").alias("x"))
     )
     rows = (
-        near.select("u", "s", none.alias("x"))
-        .unionByName(near_friends.select("u", "s", none.alias("x")))
+        near_or_friends.select("u", "s", none.alias("x"))
         .unionByName(hop3.select("u", "s", none.alias("x")))
         .unionByName(via_friend)
         .where(F.col("u") != F.col("s"))
