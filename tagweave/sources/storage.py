@@ -2,8 +2,10 @@
 
 Jobs that write tables put them under a run folder inside the session's shared
 checkpoint folder (``spark.checkpoint.dir``), which on a cluster names storage
-that every executor can reach.  Only when the session names none, as in a local
-test run, a private folder is created and registered as the checkpoint folder.
+that every executor can reach.  Only a local-mode session (one machine, as in
+a test run) that names none gets a private folder, created and registered as its
+checkpoint folder; a cluster session without the setting is refused, since a
+folder on the driver's disk is not reachable from the executors.
 """
 
 from __future__ import annotations
@@ -15,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, created and registered only when none is set."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder; a local-mode session without one gets a private folder."""
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="tagweave-")
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
