@@ -27,18 +27,28 @@ def _two_hop(friends: DataFrame, seeds: DataFrame | None) -> DataFrame:
     ).select(F.col("a.src").alias("user_id"), F.col("b.dst").alias("other"))
 
 
-def friends_of_friends(g: InterestGraph, seeds: DataFrame | None = None, k: int = 10) -> DataFrame:
-    """People two friend hops from each seed, not already friends, by mutual friends.
+def walk_counts(g: InterestGraph, seeds: DataFrame | None = None) -> DataFrame:
+    """(user_id, candidate_id, mutual_friends): two-step walk ends of each seed and their number.
 
-    Walks are counted per (seed, candidate) with a partial aggregate, existing
-    friendships are removed with an anti join, and names are attached after the
-    top-k so only k rows per seed reach that join.
+    Counted with a partial aggregate before the shuffle.  Friends of friends and
+    two-hop reach both read this frame, so a job producing both computes it once.
     """
-    counts = (
+    return (
         _two_hop(g.friends, seeds)
         .groupBy(F.col("user_id"), F.col("other").alias("candidate_id"))
         .agg(F.count(F.lit(1)).alias("mutual_friends"))
     )
+
+
+def friends_of_friends(g: InterestGraph, seeds: DataFrame | None = None, k: int = 10,
+                       counts: DataFrame | None = None) -> DataFrame:
+    """People two friend hops from each seed, not already friends, by mutual friends.
+
+    Walks are counted per (seed, candidate) (``counts``, from :func:`walk_counts`),
+    existing friendships are removed with an anti join, and names are attached
+    after the top-k so only k rows per seed reach that join.
+    """
+    counts = walk_counts(g, seeds) if counts is None else counts
     friends = _directed(g.friends).select(F.col("src").alias("user_id"), F.col("dst").alias("candidate_id"))
     fresh = counts.join(friends, ["user_id", "candidate_id"], "left_anti")
     best = top_k(fresh, "user_id", [F.desc("mutual_friends"), F.asc("candidate_id")], k)
@@ -267,18 +277,20 @@ def suggested_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int = 15
     )
 
 
-def network_stats(g: InterestGraph, seeds: DataFrame | None = None) -> DataFrame:
+def network_stats(g: InterestGraph, seeds: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Friends, tags and distinct two-hop reach per seed vertex.
 
     Each statistic is aggregated on its own and then left-joined to the seed
-    vertices, so the three never multiply each other.
+    vertices, so the three never multiply each other.  Reach is the number of
+    distinct two-step walk ends (``counts``, from :func:`walk_counts`).
     """
     who = restrict(g.vertices.select("user_id"), seeds)
     friends = restrict(_directed(g.friends), seeds, "src").groupBy(F.col("src").alias("user_id")).agg(
         F.count(F.lit(1)).alias("friend_count")
     )
     tags = restrict(g.edges, seeds).groupBy("user_id").agg(F.count(F.lit(1)).alias("interest_count"))
-    reach = _two_hop(g.friends, seeds).groupBy("user_id").agg(F.count_distinct("other").alias("reach"))
+    counts = walk_counts(g, seeds) if counts is None else counts
+    reach = counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("reach"))
     return _stats_frame(who, friends, tags, reach)
 
 
@@ -332,8 +344,9 @@ def recommendation_bundle(g: InterestGraph, seeds: DataFrame | None = None, k: i
             F.array_sort(F.collect_list(F.struct("rank", *fields))).alias(name)
         )
 
+    counts = walk_counts(g, seeds).persist()
     parts = [
-        ("friends", gather(friends_of_friends(g, seeds, k), "friends",
+        ("friends", gather(friends_of_friends(g, seeds, k, counts), "friends",
                            ["candidate_id", "username", "email", "mutual_friends"])),
         ("common", gather(common_interests(g, seeds, 1, k), "common",
                           ["candidate_id", "username", "email", "shared_tags", "shared_count"])),
@@ -344,7 +357,7 @@ def recommendation_bundle(g: InterestGraph, seeds: DataFrame | None = None, k: i
     out = who
     for _, df in parts:
         out = out.join(df, "user_id", "left")
-    out = out.join(network_stats(g, seeds), "user_id", "left")
+    out = out.join(network_stats(g, seeds, counts), "user_id", "left")
     empty = {name: F.coalesce(F.col(name), F.array().cast(df.schema[name].dataType)) for name, df in parts}
     return out.select(
         "user_id", *[empty[name].alias(name) for name, _ in parts], "friend_count", "interest_count", "reach"

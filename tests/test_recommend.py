@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tagweave.operators import recommend as R
 from tagweave.operators.cards import card_connections, match_cards
@@ -169,3 +170,22 @@ def test_no_cartesian_products_in_recommendation_plans(small):
                R.collaborative_tags(small), R.network_stats(small)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_bundle_equals_its_parts(spark):
+    t = Tables(spark, tables("sf0.01"))
+    g = InterestGraph.from_tables(t.accounts, t.interest_categories, t.account_interests).persist()
+    k = 10
+    bundle = R.recommendation_bundle(g, None, k).persist()
+    parts = {
+        "friends": (R.friends_of_friends(g, None, k), ["candidate_id", "username", "email", "mutual_friends"]),
+        "common": (R.common_interests(g, None, 1, k),
+                   ["candidate_id", "username", "email", "shared_tags", "shared_count"]),
+        "suggested": (R.suggested_tags(g, None, k), ["tag", "popularity"]),
+        "collaborative": (R.collaborative_tags(g, None, k), ["tag", "score", "recommenders"]),
+    }
+    for name, (df, fields) in parts.items():
+        listed = bundle.select("user_id", F.inline(name))
+        assert_same(spark_rows(listed), spark_rows(df.select("user_id", "rank", *fields)), name)
+    stats = bundle.select("user_id", "friend_count", "interest_count", "reach")
+    assert_same(spark_rows(stats), spark_rows(R.network_stats(g)), "network_stats")
