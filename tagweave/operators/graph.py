@@ -83,19 +83,20 @@ def derive_friendships(edges: DataFrame, min_shared: int = 2, key: str = "tag_id
     combination share at least that many tags, so every joined pair is a friendship
     and no pair sharing fewer tags is ever produced.  A pair is kept only under the
     smallest combination of its shared tags, which removes repeats without a shuffle.
-    Both directions are emitted.  ``key`` names the tag column (an id or the text).
+    A combination held by very many users is split over several tasks
+    (:func:`split_hot_keys`).  Both directions are emitted.  ``key`` names the tag
+    column (an id or the text).
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
     arrays = tag_arrays(edges, key).where(F.size("tags") >= min_shared)
-    keyed = spread(
-        arrays.select("user_id", "tags", F.explode(combinations_expr("tags", min_shared)).alias("combo")), "combo"
-    )
-    a = keyed.alias("a")
-    b = keyed.alias("b")
+    keyed = arrays.select("user_id", "tags", F.explode(combinations_expr("tags", min_shared)).alias("combo"))
+    a, b = split_hot_keys(keyed, "combo", keyed, "combo")
+    a = a.alias("a")
+    b = b.alias("b")
     shared = F.array_intersect(F.col("a.tags"), F.col("b.tags"))
     pairs = (
-        a.join(b, F.col("a.combo") == F.col("b.combo"))
+        a.join(b, (F.col("a.combo") == F.col("b.combo")) & (F.col("a._bucket") == F.col("b._bucket")))
         .where(F.col("a.user_id") < F.col("b.user_id"))
         .where(F.slice(shared, 1, min_shared) == F.col("a.combo"))
         .select(
@@ -169,6 +170,54 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     return df.repartition(n, *cols)
 
 
+# Rows of one join key that one task takes from the dealt side of a split join;
+# the session setting ``tagweave.hot_key_rows`` overrides it.
+HOT_KEY_ROWS = 100_000
+
+
+def split_hot_keys(
+    driving: DataFrame, driving_keys: str | list[str], other: DataFrame, other_keys: str | list[str],
+    rows_per_bucket: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``_bucket`` column to both sides of an expanding join so a hot key runs in many tasks.
+
+    Keys with more than ``rows_per_bucket`` rows in ``other`` get
+    ceil(rows / rows_per_bucket) buckets: ``other``'s rows of such a key are dealt
+    into them by a hash of the row, and ``driving``'s rows of the key are repeated
+    once per bucket.  Joining on the keys plus ``_bucket`` then pairs every two
+    rows exactly once, and both sides are hash-partitioned on keys and bucket.
+    Dealing by a hash of the row keeps the assignment the same when a task is
+    retried.  Other keys keep bucket 0 and are not repeated.
+
+    The table of hot keys has at most |other| / rows_per_bucket rows; adaptive
+    execution broadcasts it only when its measured size allows.
+    """
+    if rows_per_bucket is None:
+        rows_per_bucket = int(other.sparkSession.conf.get("tagweave.hot_key_rows", str(HOT_KEY_ROWS)))
+    dk = [driving_keys] if isinstance(driving_keys, str) else list(driving_keys)
+    ok = [other_keys] if isinstance(other_keys, str) else list(other_keys)
+    hot = (
+        other.groupBy(*[F.col(c).alias(f"_hk{i}") for i, c in enumerate(ok)])
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > rows_per_bucket)
+        .select(*[f"_hk{i}" for i in range(len(ok))], F.ceil(F.col("_n") / rows_per_bucket).cast("int").alias("_buckets"))
+    )
+
+    def attach(df: DataFrame, keys: list[str]) -> DataFrame:
+        cond = [df[c] == hot[f"_hk{i}"] for i, c in enumerate(keys)]
+        return df.join(hot, cond, "left").drop(*[f"_hk{i}" for i in range(len(keys))])
+
+    single = F.col("_buckets").isNull()
+    dealt = attach(other, ok).withColumn(
+        "_bucket", F.when(single, F.lit(0)).otherwise(F.pmod(F.xxhash64(*other.columns), F.col("_buckets")))
+    ).drop("_buckets")
+    copied = attach(driving, dk).withColumn(
+        "_bucket",
+        F.explode(F.when(single, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_buckets") - 1))),
+    ).drop("_buckets")
+    return spread(copied, *dk, "_bucket"), spread(dealt, *ok, "_bucket")
+
+
 def top_k(df: DataFrame, part: str, order: list, k: int, name: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows per ``part`` by ``order`` and number them from 1.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.operators.graph import InterestGraph, restrict, spread, tag_arrays, top_k
+from tagweave.operators.graph import InterestGraph, restrict, split_hot_keys, spread, tag_arrays, top_k
 from tagweave.sources.storage import cut_lineage
 
 
@@ -19,10 +19,15 @@ def _directed(friends: DataFrame) -> DataFrame:
 
 
 def _two_hop(friends: DataFrame, seeds: DataFrame | None) -> DataFrame:
-    """(user_id, other) for every friend-of-friend walk from a seed, other ≠ seed."""
-    first = spread(restrict(_directed(friends), seeds, "src"), "dst").alias("a")
-    second = spread(_directed(friends), "src").alias("b")
-    return first.join(second, F.col("a.dst") == F.col("b.src")).where(
+    """(user_id, other) for every friend-of-friend walk from a seed, other ≠ seed.
+
+    The middle user is the join key; a user with very many friends is split over
+    several tasks.
+    """
+    first, second = split_hot_keys(restrict(_directed(friends), seeds, "src"), "dst", _directed(friends), "src")
+    first = first.alias("a")
+    second = second.alias("b")
+    return first.join(second, (F.col("a.dst") == F.col("b.src")) & (F.col("a._bucket") == F.col("b._bucket"))).where(
         F.col("b.dst") != F.col("a.src")
     ).select(F.col("a.src").alias("user_id"), F.col("b.dst").alias("other"))
 
@@ -168,10 +173,12 @@ def collaborative_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int
     )
     rank = F.rank().over(Window.partitionBy("user_id").orderBy(F.desc("score")))
     contenders = scores.withColumn("_r", rank).where(F.col("_r") <= k).drop("_r")
+    asked, voted = split_hot_keys(
+        contenders.select("user_id", "t").join(mine, "user_id"), ["x", "t"],
+        pairs.select(F.col("user_id").alias("voter"), "x", "t"), ["x", "t"],
+    )
     voters = (
-        contenders.select("user_id", "t")
-        .join(mine, "user_id")
-        .join(pairs.select(F.col("user_id").alias("voter"), "x", "t"), ["x", "t"])
+        asked.join(voted, ["x", "t", "_bucket"])
         .groupBy("user_id", "t")
         .agg(F.count_distinct("voter").alias("recommenders"))
     )
@@ -211,9 +218,10 @@ def suggested_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int = 15
     none = F.lit(None).cast("long")
     holders = e.select("tag_id", F.col("user_id").alias("s"))
     # Users sharing a tag with the seed (other than the seed).
+    st, h = split_hot_keys(seed_tags, "tag_id", holders, "tag_id")
     near = (
-        spread(seed_tags, "tag_id").alias("st")
-        .join(spread(holders, "tag_id").alias("h"), "tag_id")
+        st.alias("st")
+        .join(h.alias("h"), ["tag_id", "_bucket"])
         .where(F.col("h.s") != F.col("st.user_id"))
         .select(F.col("st.user_id").alias("u"), F.col("h.s").alias("s"))
         .distinct()
@@ -222,19 +230,16 @@ def suggested_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int = 15
     reach = holders.unionByName(
         e.join(f, F.col("user_id") == F.col("src")).select("tag_id", F.col("dst").alias("s"))
     ).distinct()
-    near_or_friends = (
-        spread(seed_tags, "tag_id").join(spread(reach, "tag_id"), "tag_id")
-        .select(F.col("user_id").alias("u"), "s")
-    )
+    st, r = split_hot_keys(seed_tags, "tag_id", reach, "tag_id")
+    near_or_friends = st.join(r, ["tag_id", "_bucket"]).select(F.col("user_id").alias("u"), "s")
     # Third friend step, from two-step users that do not share a tag with the seed
     # (the seed itself is two steps away whenever it has a friend).
-    hop2 = spread(seeded_f, "dst").alias("a").join(spread(f, "src").alias("b"), F.col("a.dst") == F.col("b.src")).select(
-        F.col("a.src").alias("u"), F.col("b.dst").alias("s")
-    ).distinct()
-    outer = hop2.join(near, ["u", "s"], "left_anti").where(F.col("u") != F.col("s"))
-    hop3 = outer.alias("h").join(f.alias("c"), F.col("h.s") == F.col("c.src")).select(
-        F.col("h.u").alias("u"), F.col("c.dst").alias("s")
-    )
+    hop2 = _two_hop(g.friends, seeds).select(F.col("user_id").alias("u"), F.col("other").alias("s")).distinct()
+    outer = hop2.join(near, ["u", "s"], "left_anti")
+    o3, c3 = split_hot_keys(outer, "s", f, "src")
+    hop3 = o3.alias("h").join(
+        c3.alias("c"), (F.col("h.s") == F.col("c.src")) & (F.col("h._bucket") == F.col("c._bucket"))
+    ).select(F.col("h.u").alias("u"), F.col("c.dst").alias("s"))
     # Tags the seed lacks, held by its friends: how many friends hold each, and
     # which one when it is a single friend.
     held = e.select(F.col("user_id").alias("u"), "tag_id")
@@ -245,8 +250,9 @@ def suggested_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int = 15
         .groupBy("u", "tag_id")
         .agg(F.count(F.lit(1)).alias("holders"), F.min("dst").alias("holder"))
     )
+    ft, fh = split_hot_keys(friend_tags, "tag_id", holders, "tag_id")
     via_friend = (
-        spread(friend_tags, "tag_id").join(spread(e.select(F.col("user_id").alias("s"), "tag_id"), "tag_id"), "tag_id")
+        ft.join(fh, ["tag_id", "_bucket"])
         .where((F.col("s") != F.col("u")) & ((F.col("holders") > 1) | (F.col("holder") != F.col("s"))))
         .select("u", "s", F.col("tag_id").alias("x"))
     )

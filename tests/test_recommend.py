@@ -189,3 +189,38 @@ def test_bundle_equals_its_parts(spark):
         assert_same(spark_rows(listed), spark_rows(df.select("user_id", "rank", *fields)), name)
     stats = bundle.select("user_id", "friend_count", "interest_count", "reach")
     assert_same(spark_rows(stats), spark_rows(R.network_stats(g)), "network_stats")
+
+
+def test_split_hot_keys_pairs_every_row_once(spark):
+    from tagweave.operators.graph import split_hot_keys
+    # Key 1 is hot on both sides; key 2 is not; key 3 has no partner.
+    left = spark.createDataFrame([(1, i) for i in range(40)] + [(2, 100), (2, 101), (3, 102)], "k long, a long")
+    right = spark.createDataFrame([(1, i) for i in range(25)] + [(2, 200)], "k long, b long")
+    a, b = split_hot_keys(left, "k", right, "k", rows_per_bucket=4)
+    assert b.where("k = 1").select("_bucket").distinct().count() == 7
+    got = sorted(tuple(r) for r in a.join(b, ["k", "_bucket"]).select("k", "a", "b").collect())
+    want = sorted(tuple(r) for r in left.join(right, "k").select("k", "a", "b").collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_graph_results_do_not_depend_on_hot_key_splitting(spark, scale):
+    folder = tables(scale)
+    t = Tables(spark, folder)
+    g = InterestGraph.from_tables(t.accounts, t.interest_categories, t.account_interests).persist()
+    jobs = {
+        "friends": lambda: spark_rows(g.friends),
+        "friends_of_friends": lambda: spark_rows(R.friends_of_friends(g)),
+        "suggested": lambda: spark_rows(R.suggested_tags(g)),
+        "collaborative": lambda: spark_rows(R.collaborative_tags(g)),
+        "stats": lambda: spark_rows(R.network_stats(g)),
+    }
+    plain = {name: job() for name, job in jobs.items()}
+    spark.conf.set("tagweave.hot_key_rows", "3")
+    try:
+        g = InterestGraph.from_tables(t.accounts, t.interest_categories, t.account_interests).persist()
+        for name, job in jobs.items():
+            assert_same(job(), plain[name], f"{name} split at {scale}")
+        assert_same(spark_rows(R.suggested_tags(g)), normalise(brute_suggested(folder)), f"brute at {scale}")
+    finally:
+        spark.conf.unset("tagweave.hot_key_rows")
