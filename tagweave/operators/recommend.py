@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.operators.graph import InterestGraph, restrict, split_hot_keys, spread, tag_arrays, top_k
+from tagweave.operators.graph import InterestGraph, restrict, split_hot_keys, tag_arrays, top_k
 from tagweave.sources.storage import cut_lineage
 
 
@@ -92,9 +92,9 @@ def _shared_candidates(g: InterestGraph, seeds: DataFrame | None, k: int) -> Dat
         ).where(F.col("_n") <= limit + 1)
         listed = ranked.where(F.col("_n") <= limit).select("subset", F.col("user_id").alias("candidate_id"))
         crowded = ranked.where(F.col("_n") == limit + 1).select("subset")
+        few, many = split_hot_keys(listed, "subset", restrict(level.select("user_id", "subset"), seeds), "subset")
         found.append(
-            spread(restrict(level.select("user_id", "subset"), seeds), "subset")
-            .join(spread(listed, "subset"), "subset")
+            many.join(few, ["subset", "_bucket"])
             .where(F.col("candidate_id") != F.col("user_id"))
             .select("user_id", "candidate_id")
         )
@@ -165,10 +165,11 @@ def collaborative_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int
     cooc = pairs.groupBy("x", "t").agg(F.count(F.lit(1)).alias("both"))
     mine = restrict(e, seeds).select("user_id", F.col("tag_id").alias("x"))
     held = e.select("user_id", F.col("tag_id").alias("t"))
-    # Both sides are spread on the tag, so the expansion runs in parallel
-    # whichever side adaptive execution decides to broadcast.
+    # A tag held by very many seeds is split over several tasks, each pairing
+    # its share of those seeds with all of the tag's co-occurrence counts.
+    counts, holders = split_hot_keys(cooc, "x", mine, "x")
     scores = (
-        spread(mine, "x").join(spread(cooc, "x"), "x").groupBy("user_id", "t").agg(F.sum("both").alias("score"))
+        holders.join(counts, ["x", "_bucket"]).groupBy("user_id", "t").agg(F.sum("both").alias("score"))
         .join(held, ["user_id", "t"], "left_anti")
     )
     rank = F.rank().over(Window.partitionBy("user_id").orderBy(F.desc("score")))

@@ -211,6 +211,7 @@ def test_graph_results_do_not_depend_on_hot_key_splitting(spark, scale):
     jobs = {
         "friends": lambda: spark_rows(g.friends),
         "friends_of_friends": lambda: spark_rows(R.friends_of_friends(g)),
+        "common": lambda: spark_rows(R.common_interests(g)),
         "suggested": lambda: spark_rows(R.suggested_tags(g)),
         "collaborative": lambda: spark_rows(R.collaborative_tags(g)),
         "stats": lambda: spark_rows(R.network_stats(g)),
