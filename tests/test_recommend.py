@@ -201,6 +201,12 @@ def test_split_hot_keys_pairs_every_row_once(spark):
     got = sorted(tuple(r) for r in a.join(b, ["k", "_bucket"]).select("k", "a", "b").collect())
     want = sorted(tuple(r) for r in left.join(right, "k").select("k", "a", "b").collect())
     assert got == want
+    spark.conf.set("tagweave.hot_key_rows", "5")
+    try:
+        _, b = split_hot_keys(left, "k", right, "k")
+        assert b.where("k = 1").select("_bucket").distinct().count() == 5
+    finally:
+        spark.conf.unset("tagweave.hot_key_rows")
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
