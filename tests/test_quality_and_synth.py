@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagweave.operators import quality as Q
@@ -12,7 +13,7 @@ from tagweave.operators.graph import InterestGraph
 from tagweave.plans import graph_jobs
 from tagweave.sources import synth as S
 from tagweave.sources.tables import SCHEMAS, Tables
-from tests.conftest import assert_same, spark_rows, tables
+from tests.conftest import assert_same, duck, spark_rows, tables
 
 
 def test_moderation_whole_words(spark):
@@ -131,3 +132,22 @@ def test_bulk_load_assigns_ids_from_one(spark, scratch):
     stored = spark.read.parquet(f"{scratch}/account_interests")
     assert stored.count() == interests.count()
     assert stored.join(loaded, "user_id", "left_anti").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_quality_report_counts_repeated_log_rows(spark, scale):
+    folder = tables(scale)
+    t = Tables(spark, folder)
+    report = Q.data_quality_report({n: t[n] for n in ["roles", "accounts", "interest_categories",
+                                                      "account_interests", "photos", "connections",
+                                                      "activity_log", "connection_log"]})
+    got = {r.table_name: r.violations for r in report.where(F.col("check_name") == "repeated_row").collect()}
+    con = duck(folder)
+    want = {}
+    for name in Q.LOG_TABLES:
+        extra = con.execute(
+            f"SELECT (SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name}))"
+        ).fetchone()[0]
+        if extra:
+            want[name] = extra
+    assert got == want
