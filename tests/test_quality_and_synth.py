@@ -135,19 +135,22 @@ def test_bulk_load_assigns_ids_from_one(spark, scratch):
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_quality_report_counts_repeated_log_rows(spark, scale):
+def test_quality_report_counts_repeated_rows_and_keys(spark, scale):
     folder = tables(scale)
     t = Tables(spark, folder)
     report = Q.data_quality_report({n: t[n] for n in ["roles", "accounts", "interest_categories",
                                                       "account_interests", "photos", "connections",
                                                       "activity_log", "connection_log"]})
-    got = {r.table_name: r.violations for r in report.where(F.col("check_name") == "repeated_row").collect()}
+    checks = [(name, "repeated_row", "*") for name in Q.LOG_TABLES] + [
+        (name, "duplicate_key", ",".join(keys)) for name, keys in Q.DUPLICATE_KEYS]
+    got = {(r.table_name, r.check_name): r.violations
+           for r in report.where(F.col("check_name").isin("repeated_row", "duplicate_key")).collect()}
     con = duck(folder)
     want = {}
-    for name in Q.LOG_TABLES:
+    for name, check, cols in checks:
         extra = con.execute(
-            f"SELECT (SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name}))"
+            f"SELECT (SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {name}))"
         ).fetchone()[0]
         if extra:
-            want[name] = extra
+            want[(name, check)] = extra
     assert got == want
