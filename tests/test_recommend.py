@@ -165,11 +165,18 @@ def test_approximate_reach_is_close(spark):
     assert len(off) <= 0.01 * len(exact)
 
 
-def test_no_cartesian_products_in_recommendation_plans(small):
-    for df in (R.common_interests(small), R.friends_of_friends(small), R.suggested_tags(small),
-               R.collaborative_tags(small), R.network_stats(small)):
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+@pytest.mark.parametrize("hot_key_rows", [None, "2"])
+def test_no_cartesian_products_in_recommendation_plans(spark, small, hot_key_rows):
+    if hot_key_rows:
+        spark.conf.set("tagweave.hot_key_rows", hot_key_rows)
+    try:
+        g = InterestGraph(small.vertices, small.edges)
+        for df in (R.common_interests(g), R.friends_of_friends(g), R.suggested_tags(g),
+                   R.collaborative_tags(g), R.network_stats(g)):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    finally:
+        spark.conf.unset("tagweave.hot_key_rows")
 
 
 def test_bundle_equals_its_parts(spark):
