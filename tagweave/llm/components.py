@@ -1,0 +1,48 @@
+"""Connected components of an edge table, without gathering edges on the driver."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tagweave.sources.storage import run_dir, write_parquet
+
+
+def _lowest(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Tie every larger neighbour of a vertex to the smallest vertex around it."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return both.join(_lowest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie every smaller neighbour of a vertex, and the vertex, to the smallest of them."""
+    low = edges.groupBy("a").agg(F.min("b").alias("low"))
+    moved = edges.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.unionByName(low.select("a", F.col("low").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``edges (a, b)``; a component is its smallest node.
+
+    Alternates the two star steps of Kiveris et al. (Connected Components in MapReduce
+    and Beyond) until the edges no longer change; every state is written to the shared
+    checkpoint folder, so a lost executor repeats one step only.  Ids that are null and
+    edges from a node to itself are ignored; an empty table gives an empty result.
+    """
+    spark = edges.sparkSession
+    folder = run_dir(spark, "components")
+    state = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    before, step = None, 0
+    while True:
+        state = write_parquet(state, f"{folder}/{step}")
+        now = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before or not now[0]:
+            break
+        before, step = now, step + 1
+        state = _small_star(_large_star(state))
+    return state.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        state.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
