@@ -9,7 +9,8 @@ Each text becomes the set of its distinct word shingles.  128 minima of the set
   minima whose two bits agree by chance.
 
 Candidates whose estimate is more than four standard errors under the threshold are
-dropped; all others are confirmed on the full shingle sets.  Equal sets are one class from
+dropped, as are those that a 1024-bit parity map of the two sets proves too different; all
+others are confirmed on the full shingle sets.  Equal sets are one class from
 the start.  Within a bucket, members are first compared with one member drawn at
 random for each band, which joins dense groups of copies in linear time; then only members
 whose components still differ are compared with each other, so no link is lost and
@@ -36,6 +37,8 @@ MINIMA, BAND = 128, 4
 SEEDS = mix(np.arange(1, 2 * MINIMA + 1, dtype=np.uint64) * BASE)
 PLANES = ["low0", "low1", "high0", "high1"]
 SIGNATURE = ", ".join(f"{p} long" for p in PLANES)
+MAP_WORDS = 16
+MAP = [f"map{i}" for i in range(MAP_WORDS)]
 DRAWS = 4  # members drawn by other bands that a text is compared with at first
 
 
@@ -51,6 +54,14 @@ def bit_planes(values: np.ndarray) -> np.ndarray:
     return np.concatenate([np.ascontiguousarray(p.T).view(np.int64) for p in planes], axis=1)
 
 
+def parity_maps(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set, the parity of how many members fall to each of 1024 places, as 64-bit columns."""
+    bits = MAP_WORDS * 64
+    place = np.repeat(np.arange(len(sizes)) * bits, sizes) + (sets % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(place, minlength=len(sizes) * bits).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).reshape(len(sizes), MAP_WORDS)
+
+
 def band_keys(values: np.ndarray) -> np.ndarray:
     """One 64-bit key for each band (columns) of each set (rows)."""
     parts = values.reshape(MINIMA // BAND, BAND, -1)
@@ -77,7 +88,7 @@ def shingle_sets(documents: DataFrame, key: str, text: str, width: int) -> DataF
 
 def signatures(documents: DataFrame, key: str, text: str, width: int) -> DataFrame:
     """Set size, set digest, packed signature and band keys of every document."""
-    names = ["id", "n_shingles", "digest0", "digest1", *PLANES, "bands"]
+    names = ["id", "n_shingles", "digest0", "digest1", *PLANES, *MAP, "bands"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +97,7 @@ def signatures(documents: DataFrame, key: str, text: str, width: int) -> DataFra
                 sets = [shingles(hashes[a:b], width) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
                 sizes = np.array([len(s) for s in sets])
                 full = np.flatnonzero(sizes)
-                columns = np.zeros((len(sets), 2 + len(PLANES)), dtype=np.int64)
+                columns = np.zeros((len(sets), 2 + len(PLANES) + MAP_WORDS), dtype=np.int64)
                 bands = np.zeros((len(sets), MINIMA // BAND), dtype=np.int64)
                 if len(full):
                     joined = np.concatenate(sets)
@@ -94,7 +105,8 @@ def signatures(documents: DataFrame, key: str, text: str, width: int) -> DataFra
                     lowest = minima(joined, firsts)
                     columns[full, 0] = np.add.reduceat(mix(joined), firsts).view(np.int64)
                     columns[full, 1] = np.bitwise_xor.reduceat(joined, firsts).view(np.int64)
-                    columns[full, 2:] = bit_planes(lowest)
+                    columns[full, 2:6] = bit_planes(lowest)
+                    columns[:, 6:] = parity_maps(joined, sizes)
                     bands[full] = band_keys(lowest)
                 keys = pa.ListArray.from_arrays(
                     pa.array(np.arange(len(sets) + 1, dtype=np.int32) * bands.shape[1]), pa.array(bands.ravel()))
@@ -104,7 +116,7 @@ def signatures(documents: DataFrame, key: str, text: str, width: int) -> DataFra
 
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     return rows.mapInArrow(
-        run, f"id long, n_shingles long, digest0 long, digest1 long, {SIGNATURE}, bands array<long>")
+        run, f"id long, n_shingles long, digest0 long, digest1 long, {SIGNATURE}, {', '.join(m + ' long' for m in MAP)}, bands array<long>")
 
 
 def estimate(a: str, b: str) -> Column:
@@ -114,6 +126,20 @@ def estimate(a: str, b: str) -> Column:
     return (F.lit(0.75) - differ / F.lit(float(MINIMA))) / F.lit(0.75)
 
 
+def possible(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and parity maps allow the similarity; never false for a pair that reaches it."""
+    total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    differ = sum((F.bit_count(F.col(f"{a}.{m}").bitwiseXOR(F.col(f"{b}.{m}"))) for m in MAP), F.lit(0))
+    return (total - differ) * 100 >= (total + differ) * percent
+
+
+def plausible(pairs: DataFrame, classes: DataFrame, cut: float, percent: int) -> DataFrame:
+    """The ``(a, b)`` pairs that the parity maps and the signatures allow, with ``likeness``."""
+    sides = {x: classes.select(F.col("id").alias(x), F.struct("n_shingles", *PLANES, *MAP).alias(f"s{x}")) for x in "ab"}
+    return pairs.join(sides["a"], "a").join(sides["b"], "b").where(possible("sa", "sb", percent)).select(
+        "a", "b", estimate("sa", "sb").alias("likeness")).where(F.col("likeness") >= cut)
+
+
 def confirm(pairs: DataFrame, documents: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """The ``(a, b)`` pairs whose full shingle sets are similar enough."""
     wanted = pairs.select(F.col("a").alias(key)).unionByName(pairs.select(F.col("b").alias(key))).distinct()
@@ -138,32 +164,31 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     cut = percent / 100 - 4 * (0.25 * 0.75 * 1.35 / MINIMA) ** 0.5
     signed = write_parquet(signatures(documents, key, text, width), f"{folder}/signatures")
     digest = ["n_shingles", "digest0", "digest1"]
-    classes = signed.where("n_shingles > 0").groupBy(*digest).agg(
-        F.min(F.struct("id", F.struct(*PLANES).alias("signature"), "bands")).alias("m")).select(*digest, "m.*")
-    classes = write_parquet(classes, f"{folder}/classes")
+    first = signed.where("n_shingles > 0").groupBy(*digest).agg(F.min("id").alias("id"))
+    classes = write_parquet(signed.join(first, [*digest, "id"], "left_semi").dropDuplicates(["id"]), f"{folder}/classes")
 
-    members = classes.select("id", "signature", F.explode("bands").alias("bucket"))
+    members = classes.select("id", F.explode("bands").alias("bucket"))
     drawn = members.groupBy("bucket").agg(
-        F.min(F.struct(F.xxhash64("id", "bucket").alias("draw"), "id", "signature")).alias("p"),
-        F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket", F.struct("p.id", "p.signature").alias("p"))
-    first = members.join(drawn, "bucket").where("id <> p.id").withColumn(
-        "likeness", estimate("signature", "p.signature")).where(F.col("likeness") >= cut)
-    first = first.groupBy("id").agg(F.collect_set(F.struct(-F.col("likeness"), F.col("p.id").alias("b"))).alias("c"))
-    first = first.select(F.col("id").alias("a"), F.explode(F.slice(F.sort_array("c"), 1, DRAWS)).alias("c"))
+        F.min_by("id", F.xxhash64("id", "bucket")).alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    first = members.join(drawn, "bucket").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+    first = plausible(first, classes, cut, percent).groupBy("a").agg(
+        F.collect_list(F.struct(-F.col("likeness"), "b")).alias("c"))
+    first = first.select("a", F.explode(F.slice(F.sort_array("c"), 1, DRAWS)).alias("c"))
     first = write_parquet(first.select("a", "c.b"), f"{folder}/drawn")
     links = write_parquet(confirm(first, documents, key, text, width, percent), f"{folder}/links")
     parts = write_parquet(connected_components(links), f"{folder}/parts")
 
     # Buckets that still hold more than one component.
-    placed = members.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
+    placed = members.join(drawn.select("bucket"), "bucket").join(parts.withColumnRenamed("node", "id"), "id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = write_parquet(placed.join(mixed.select("bucket"), "bucket"), f"{folder}/mixed")
+    placed = placed.join(mixed.select("bucket"), "bucket").join(
+        classes.select("id", F.struct("n_shingles", *PLANES, *MAP).alias("s")), "id")
+    placed = write_parquet(placed, f"{folder}/mixed")
     rest = placed.alias("l").join(placed.alias("r"), [
         F.col("l.bucket") == F.col("r.bucket"), F.col("l.component") < F.col("r.component"),
-        estimate("l.signature", "r.signature") >= cut])
-    rest = write_parquet(rest.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct().join(
-        first, ["a", "b"], "left_anti"), f"{folder}/rest")
+        possible("l.s", "r.s", percent), estimate("l.s", "r.s") >= cut])
+    rest = write_parquet(rest.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct(), f"{folder}/rest")
     more = confirm(rest, documents, key, text, width, percent)
     parts = connected_components(links.unionByName(more))
 
