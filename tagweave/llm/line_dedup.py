@@ -30,7 +30,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.llm.wordhash import groups, mix, words
+from tagweave.llm.wordhash import distinct, groups, mix, words
 from tagweave.sources.storage import run_dir, write_parquet
 
 COUNTERS = 1 << 22
@@ -85,7 +85,7 @@ def line_sets(texts: list[bytes], ranks: np.ndarray, min_tokens: int, percent: i
         keys = ((line_of[a:b] - low).astype(np.uint64) << np.uint64(RANK_BITS + HASH_BITS)
                 | ranks[_counter(own)].astype(np.uint64) << np.uint64(HASH_BITS)
                 | own & np.uint64((1 << HASH_BITS) - 1))
-        keys = np.unique(keys)
+        keys = distinct(keys)
         lines = (keys >> np.uint64(RANK_BITS + HASH_BITS)).astype(np.int64)
         firsts = np.flatnonzero(np.diff(lines, prepend=-1))
         sizes = np.diff(firsts, append=len(keys))
@@ -174,21 +174,24 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     index = classes.select("id", "line", "size", "map0", "map1", F.posexplode("prefix").alias("place", "token"))
     order = F.struct("id", "line")
-    shared = index.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    common = index.join(shared.where(F.col("n") > COMMON).select("token"), "token")
+    shared = index.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    index = write_parquet(index.join(shared, "token"), f"{folder}/index")
+    common = index.where(F.col("n") > COMMON)
     earliest = common.groupBy("token").agg(F.min(F.struct("id", "line", "size", "map0", "map1", "place")).alias("e"))
     tried = common.alias("l").join(earliest.select("token", "e.*").alias("e"), "token").where(
         (F.struct("l.id", "l.line") > F.struct("e.id", "e.line")) & _may_match("l", "e", percent))
     tried = tried.groupBy("l.id", "l.line").agg(F.min(F.struct("e.id", "e.line")).alias("early"))
     settled = write_parquet(_verified(tried, lines, percent), f"{folder}/settled")
 
-    open_rows = index.join(settled, ["id", "line"], "left_anti")
-    pairs = open_rows.alias("l").join(index.alias("e"), [
-        F.col("l.token") == F.col("e.token"), F.struct("l.id", "l.line") > F.struct("e.id", "e.line"),
-        _may_match("l", "e", percent)])
-    pairs = write_parquet(pairs.select("l.id", "l.line", F.struct("e.id", "e.line").alias("early")).distinct(),
-                          f"{folder}/pairs")
-    later = settled.unionByName(_verified(pairs, lines, percent))
+    def earlier(later: DataFrame, rows: DataFrame) -> DataFrame:
+        return later.alias("l").join(rows.alias("e"), [
+            F.col("l.token") == F.col("e.token"), F.struct("l.id", "l.line") > F.struct("e.id", "e.line"),
+            _may_match("l", "e", percent)]).select("l.id", "l.line", F.struct("e.id", "e.line").alias("early"))
+
+    rare = index.where(F.col("n") <= COMMON)
+    pairs = earlier(rare, rare).unionByName(earlier(common.join(settled, ["id", "line"], "left_anti"), common))
+    pairs = write_parquet(pairs.distinct(), f"{folder}/pairs")
+    later = settled.unionByName(_verified(pairs, lines, percent)).distinct()
 
     flagged = classes.select(*digest, order.alias("first")).join(
         later.select(order.alias("first"), F.lit(True).alias("gone")), "first", "left")

@@ -14,9 +14,10 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 BASE = np.uint64(0x9E3779B97F4A7C15)
-PIECE = 1 << 20
+PIECE = 1 << 18
 
-_powers = np.ones(1, dtype=np.uint64)
+# Keeps the first n bytes of a little-endian 64-bit value.
+FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -26,24 +27,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers_to(n: int) -> np.ndarray:
-    global _powers
-    if len(_powers) < n:
-        _powers = np.multiply.accumulate(np.full(max(n, 256), BASE, dtype=np.uint64))
-    return _powers
-
-
 def _piece_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    edges = np.flatnonzero(np.diff(np.concatenate(([True], SPACE[data], [True]))))
+    space = np.ones(len(data) + 2, dtype=bool)
+    np.take(SPACE, data, out=space[1:-1])
+    edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.zeros(0, np.uint64), starts
-    lengths = ends - starts
-    letters = data[~SPACE[data]].astype(np.uint64) + np.uint64(1)
-    firsts = np.cumsum(lengths) - lengths
-    within = np.arange(len(letters)) - np.repeat(firsts, lengths)
-    sums = np.add.reduceat(letters * _powers_to(int(lengths.max()))[within], firsts)
-    return mix(sums), starts
+    # Words are read eight bytes at a time, at any offset.
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    left = ends - starts
+    hashes = left.astype(np.uint64)
+    rows: np.ndarray | slice = slice(None)
+    at = starts
+    while len(at):
+        value = eight[at] & FIRST[np.minimum(left, 8)]
+        hashes[rows] = mix(hashes[rows] * BASE + value)
+        more = np.flatnonzero(left > 8)
+        rows = more if isinstance(rows, slice) else rows[more]
+        at, left = at[more] + 8, left[more] - 8
+    return hashes, starts
 
 
 def words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -86,6 +88,12 @@ def words_by_text(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(starts, ends)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, ascending; sorting is faster here than numpy's hash table."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
+
+
 def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
     """Distinct hashes of ``n`` consecutive words, ascending; fewer words are one shingle."""
     if not len(hashes):
@@ -95,4 +103,4 @@ def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
     joined = np.full(count, width, dtype=np.uint64)
     for i in range(width):
         joined = joined * BASE + hashes[i:i + count]
-    return np.unique(mix(joined))
+    return distinct(mix(joined))
