@@ -109,6 +109,6 @@ def active_users_with_interests(user_docs: DataFrame) -> DataFrame:
 
 def failed_connections(log: DataFrame, since_year: int = 2023) -> DataFrame:
     """Exact 'FALLIDA' events from ``since_year`` on; repeated rows count each time."""
-    return log.where((F.col("event_type") == "FALLIDA") & (F.year("ts") >= since_year)).agg(
+    return log.where((F.col("event_type") == "FALLIDA") & (F.col("ts") >= ntz_lit(datetime(since_year, 1, 1)))).agg(
         F.count(F.lit(1)).alias("failures")
     )

@@ -93,6 +93,9 @@ def _shared_candidates(g: InterestGraph, seeds: DataFrame | None, k: int) -> Dat
         listed = ranked.where(F.col("_n") <= limit).select("subset", F.col("user_id").alias("candidate_id"))
         crowded = ranked.where(F.col("_n") == limit + 1).select("subset")
         few, many = split_hot_keys(listed, "subset", restrict(level.select("user_id", "subset"), seeds), "subset")
+        if seeds is not None:  # only sets that some seed holds lead to its candidates
+            crowded = crowded.join(restrict(level.select("user_id", "subset"), seeds).select("subset").distinct(),
+                                   "subset", "left_semi")
         found.append(
             many.join(few, ["subset", "_bucket"])
             .where(F.col("candidate_id") != F.col("user_id"))
@@ -263,9 +266,9 @@ def suggested_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int = 15
         .unionByName(via_friend)
         .where(F.col("u") != F.col("s"))
     )
-    # Partition once by seed: deduplicating supporters and counting their tags
-    # then need no further shuffle (the tag lookup is broadcast when it is small).
-    support = rows.repartition("u").groupBy("u", "s").agg(
+    # For all seeds, one partitioning by seed serves supporters and votes alike.  For
+    # chosen seeds, rows are combined first and one seed's supporters spread over many tasks.
+    support = (rows.repartition("u") if seeds is None else rows).groupBy("u", "s").agg(
         F.when(F.count_if(F.col("x").isNull()) > 0, none)
         .when(F.min("x") == F.max("x"), F.min("x"))
         .otherwise(none).alias("except_tag")

@@ -146,7 +146,8 @@ def merge_graph_job(
         old["user_vertices"], old["interest_edges"], old["friendships"],
         t.accounts, t.interest_categories, t.account_interests, limit, prune,
     )
-    for name, df in (("user_vertices", vertices), ("interest_edges", edges), ("friendships", friends)):
+    for name, df in (("user_vertices", vertices), ("tag_vertices", edges.select("tag").distinct()),
+                     ("interest_edges", edges), ("friendships", friends)):
         df.write.mode("overwrite").parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/friendships")
 

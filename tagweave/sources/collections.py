@@ -27,14 +27,10 @@ def write_collection(docs: DataFrame, path: str, key: list[str] | None = None) -
     shuffle on the key with partial aggregation, so a repeated key never gathers
     more than one row per task before the final pick.
     """
-    seen = Observation("documents")
-    kept = Observation("inserted")
-    source = docs.observe(seen, F.count(F.lit(1)).alias("n"))
-    unique = source.dropDuplicates(key) if key else source
-    unique.observe(kept, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-    total = int(seen.get["n"])
-    inserted = int(kept.get["n"])
-    return inserted, total - inserted
+    (docs.dropDuplicates(key) if key else docs).write.mode("overwrite").parquet(path)
+    # Counting what was written stays right when tasks are repeated after a failure.
+    inserted = docs.sparkSession.read.schema(docs.schema).parquet(path).count()
+    return inserted, docs.count() - inserted if key else 0
 
 
 def write_documents(spark: SparkSession, docs: DataFrame, path: str, name: str,

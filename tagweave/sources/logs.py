@@ -24,10 +24,10 @@ def with_month(log: DataFrame, ts_col: str = "ts") -> DataFrame:
 def write_monthly_log(log: DataFrame, path: str, ts_col: str = "ts", mode: str = "overwrite") -> None:
     """Write each row under the folder of its calendar year and month, any month accepted.
 
-    Rows are not shuffled: each task writes its rows into the month folders they
-    belong to, so one busy month does not funnel through a single task.
+    Rows are rebalanced by month first, so a month gets few files; adaptive execution
+    splits a busy month over several tasks.
     """
-    with_month(log, ts_col).write.mode(mode).partitionBy("year", "month").parquet(path)
+    with_month(log, ts_col).hint("rebalance", "year", "month").write.mode(mode).partitionBy("year", "month").parquet(path)
 
 
 def read_monthly_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

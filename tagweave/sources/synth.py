@@ -65,15 +65,13 @@ def synth_users(spark: SparkSession, n: int, seed: int = 42, as_of: date | datet
     )
 
 
-WINDOW = 64
-
-
 def synth_interests(users: DataFrame, categories: DataFrame, seed: int = 42) -> DataFrame:
-    """Three to eight distinct categories per user (at most all of them), levels 1–5.
+    """Three to eight distinct random categories per user (at most all of them), levels 1–5.
 
-    Categories get a dense index 0..C−1.  Each user takes a random window of
-    min(C, 64) consecutive indexes (mod C), shuffles it by hash and keeps the
-    first k, so choices are distinct without pairing users with every category.
+    Categories get a dense index 0..C−1.  Each user draws k distinct indexes from the
+    whole range by Floyd's sampling: for j from C−k to C−1 a random index up to j is
+    taken, or j itself if that index is already taken.  So every set of k categories is
+    equally likely, at k steps per user.
     """
     indexed = serial_ids(
         categories.select("category_id"), "category_id", F.lit(True), F.lit(-1), "idx"
@@ -81,17 +79,16 @@ def synth_interests(users: DataFrame, categories: DataFrame, seed: int = 42) ->
     total = categories.count()
     if total == 0:
         return users.sparkSession.createDataFrame([], "user_id bigint, category_id bigint, level smallint")
-    width = min(total, WINDOW)
     uid = F.col("user_id")
-    k = F.least(F.lit(3) + F.pmod(_h(seed, uid, F.lit("k")), F.lit(6)), F.lit(total))
-    start = F.pmod(_h(seed, uid, F.lit("start")), F.lit(total))
-    shuffled = F.array_sort(F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda j: F.struct(_h(seed, uid, F.lit("order"), j).alias("h"), j.alias("j")),
-    ))
-    picks = users.select(
-        "user_id", F.explode(F.slice(F.transform(shuffled, lambda s: s["j"]), 1, k.cast("int"))).alias("j"), start.alias("_s")
-    ).select("user_id", F.pmod(F.col("_s") + F.col("j"), F.lit(total)).alias("idx"))
+    k = F.least(F.lit(3) + F.pmod(_h(seed, uid, F.lit("k")), F.lit(6)), F.lit(total)).cast("long")
+
+    def draw(taken: Column, j: Column) -> Column:
+        index = F.pmod(_h(seed, uid, F.lit("draw"), j), j + 1)
+        return F.array_append(taken, F.when(F.array_contains(taken, index), j).otherwise(index))
+
+    drawn = F.aggregate(F.sequence(F.lit(total).cast("long") - k, F.lit(total - 1).cast("long")),
+                        F.array().cast("array<bigint>"), draw)
+    picks = users.select("user_id", F.explode(drawn).alias("idx"))
     chosen = picks.join(indexed, "idx").select("user_id", "category_id")
     level = (F.lit(1) + F.pmod(_h(seed, uid, F.col("category_id"), F.lit("level")), F.lit(5))).cast("short")
     return chosen.select("user_id", "category_id", level.alias("level"))

@@ -263,18 +263,22 @@ class LockoutStream:
     def drain(self) -> None:
         """Decide every attempt still held after the input has ended.
 
-        The flush is written as the next batch; if the stream later resumes, that
-        batch id is reused and the flush is redone with the new attempts.
+        The flush is no batch and changes no carried state: it lies apart, under the
+        batch it follows, and counts only while that batch is the newest.  If the
+        stream later resumes, the held attempts are decided again with the new ones.
         """
         last = self.last_batch()
-        emails, pending, max_prev = self._load(last)
-        self._commit(last + 1, emails, pending, None, max_prev, final=True)
+        emails, pending, _ = self._load(last)
+        decided = self._decide(emails, pending)
+        decided.write.mode("overwrite").parquet(self._flush_dir(last))
+        decided.unpersist()
+
+    def _flush_dir(self, batch_id: int) -> str:
+        return f"{self.root}/flush/after={batch_id}"
 
     def _commit(self, batch_id: int, emails: DataFrame, held: DataFrame, mark: int | None,
-                max_now: int | None, final: bool = False) -> None:
-        if final:
-            ready_cond = F.lit(True)
-        elif mark is None:
+                max_now: int | None) -> None:
+        if mark is None:
             ready_cond = F.lit(False)
         else:
             ready_cond = F.col("ts_us") <= F.lit(mark)
@@ -308,7 +312,13 @@ class LockoutStream:
 
     def decisions(self) -> DataFrame:
         """All decisions written so far, in the replay's columns."""
-        return _finish(self.spark.read.schema(DECISION_US).parquet(f"{self.root}/decisions"))
+        last = self.last_batch()
+        found = self.spark.createDataFrame([], DECISION_US)
+        if last >= 0:
+            found = self.spark.read.schema(DECISION_US).parquet(f"{self.root}/decisions").select(*DECISION_US.names)
+        if path_exists(self.spark, self._flush_dir(last)):
+            found = found.unionByName(self.spark.read.schema(DECISION_US).parquet(self._flush_dir(last)))
+        return _finish(found)
 
 
 def run_lockout_stream(spark: SparkSession, source_dir: str, accounts: DataFrame, root: str,

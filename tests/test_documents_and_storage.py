@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,3 +139,16 @@ def test_audit_stream_equals_batch_audits(spark, scratch):
     assert_same(spark_rows(email), spark_rows(audit_email_changes(changes)), "email audit")
     admin = I.read_audit(spark, f"{scratch}/out", "admin_audit")
     assert_same(spark_rows(admin), spark_rows(audit_admin_changes(changes, t.accounts)), "admin audit")
+
+
+def test_stored_log_is_read_without_rewriting(spark, scratch):
+    folder = tables("sf0.001")
+    path = f"{scratch}/log"
+    document_jobs.stored_connection_log(spark, folder, path)
+    files = sorted((p, p.stat().st_mtime_ns) for p in Path(path).rglob("*.parquet"))
+    months = {p.parent for p, _ in files}
+    assert len(files) <= 2 * len(months)
+    for _ in range(2):
+        got = document_jobs.scan_connection_range(spark, folder, stored=path)
+        assert_same(spark_rows(got), spark_rows(document_jobs.scan_connection_range(spark, folder)))
+    assert files == sorted((p, p.stat().st_mtime_ns) for p in Path(path).rglob("*.parquet"))

@@ -163,3 +163,19 @@ def test_stream_equals_replay_across_restarts(spark, tmp_path):
     expected = model(not_late(attempts, 3_600), accounts)
     assert len(expected) < len(attempts)
     assert_same(spark_rows(got), normalise(expected), "stream")
+
+
+@pytest.mark.parametrize("idle", [1, 2])
+def test_stream_decides_held_attempts_after_idle_restarts(spark, tmp_path, idle):
+    """Restarts without new input, then more attempts, within the lateness bound."""
+    attempts = [(i + 1, at(10 * i), "ana@x.org", False) for i in range(5)]
+    rows, accounts = frames(spark, attempts, ACCOUNTS)
+    source, root = str(tmp_path / "source"), str(tmp_path / "job")
+    rows.where("seq <= 3").coalesce(1).write.mode("append").parquet(source)
+    for _ in range(1 + idle):
+        assert L.run_lockout_stream(spark, source, accounts, root).count() == 3
+    rows.where("seq > 3").coalesce(1).write.mode("append").parquet(source)
+    stopped = L.run_lockout_stream(spark, source, accounts, root, drain=False)
+    assert stopped.count() == 0  # stopped between the batch and the flush
+    got = L.run_lockout_stream(spark, source, accounts, root)
+    assert_same(spark_rows(got), spark_rows(L.replay(rows, accounts)), "after idle restarts")

@@ -154,3 +154,29 @@ def test_quality_report_counts_repeated_rows_and_keys(spark, scale):
         if extra:
             want[(name, check)] = extra
     assert got == want
+
+
+def test_interests_spread_over_all_categories(spark):
+    """With many categories each user draws from the whole range, without repeats."""
+    users = spark.range(1, 2001).select(F.col("id").alias("user_id"))
+    categories = spark.range(1500).select(F.col("id").alias("category_id"))
+    picks = S.synth_interests(users, categories)
+    by_user = picks.groupBy("user_id").agg(
+        F.count_distinct("category_id").alias("distinct"), F.count(F.lit(1)).alias("n"),
+        (F.max("category_id") - F.min("category_id")).alias("spread")).persist()
+    assert by_user.where("distinct <> n or n not between 3 and 8").count() == 0
+    assert by_user.agg(F.avg("spread")).first()[0] > 800
+    assert picks.select("category_id").distinct().count() > 1450
+
+
+def test_file_too_large_to_load_is_reported(spark, tmp_path):
+    (tmp_path / "small.png").write_bytes(b"x" * 10)
+    (tmp_path / "large.png").write_bytes(b"x" * 5000)
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, "1000")
+    try:
+        files = spark.read.format("binaryFile").load(str(tmp_path))
+        got = {r.path.rsplit("/", 1)[1]: r.accepted for r in Q.validate_photo_files(files, 100).collect()}
+    finally:
+        spark.conf.unset(limit)
+    assert got == {"small.png": True, "large.png": False}
