@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,21 @@ URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
+_sent_to: set[str] = set()
+
+
+def send_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once for each application, so they need not have it installed."""
+    context = spark.sparkContext
+    if context.applicationId not in _sent_to:
+        root = Path(__file__).resolve().parents[2]
+        archive = os.path.join(tempfile.mkdtemp(prefix="tagweave-"), "tagweave-package")
+        context.addPyFile(shutil.make_archive(archive, "zip", root, "tagweave"))
+        _sent_to.add(context.applicationId)
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    send_package(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
