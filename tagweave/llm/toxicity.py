@@ -93,7 +93,7 @@ def fit_cumulative(x: np.ndarray, grades: np.ndarray, penalty: float = 1e-4, ste
     rows = np.arange(len(grades))
     for step in range(1, steps + 1):
         thresholds = np.concatenate([free[:1], free[0] + np.cumsum(np.exp(free[1:]))])
-        above = 1 / (1 + np.exp(thresholds - (x @ weights)[:, None]))
+        above = 1 / (1 + np.exp(thresholds - (x @ weights.astype(x.dtype))[:, None]))
         ladder = np.concatenate([np.ones((len(x), 1)), above, np.zeros((len(x), 1))], axis=1)
         chance = np.maximum(ladder[rows, grades] - ladder[rows, grades + 1], 1e-9)
         slope = ladder * (1 - ladder)
@@ -103,7 +103,7 @@ def fit_cumulative(x: np.ndarray, grades: np.ndarray, penalty: float = 1e-4, ste
         np.add.at(by_threshold, grades + 1, -slope[rows, grades + 1] / chance / len(x))
         by_threshold = by_threshold[1:-1]
         tails = np.cumsum(by_threshold[::-1])[::-1]
-        gradient = np.concatenate([by_score @ x + penalty * np.sign(weights), tails[:1], tails[1:] * np.exp(free[1:])])
+        gradient = np.concatenate([by_score.astype(x.dtype) @ x + penalty * np.sign(weights), tails[:1], tails[1:] * np.exp(free[1:])])
         state[0] = 0.9 * state[0] + 0.1 * gradient
         state[1] = 0.99 * state[1] + 0.01 * gradient ** 2
         move = rate * (state[0] / (1 - 0.9 ** step)) / (np.sqrt(state[1] / (1 - 0.99 ** step)) + 1e-8)
