@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagweave.llm import benchmark_overlap, line_dedup, near_duplicates, tokenizer, toxicity
-from tagweave.llm.jobs import rank_file
+from tagweave.llm.jobs import rank_file, send_package
 from tagweave.sources.storage import run_dir, write_parquet
 
 
@@ -65,6 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus that remains of the ``documents`` table after all stages."""
+    send_package(spark)
     folder = run_dir(spark, "corpus")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
