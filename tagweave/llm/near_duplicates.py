@@ -144,7 +144,7 @@ def confirm(pairs: DataFrame, documents: DataFrame, key: str, text: str, width:
     """The ``(a, b)`` pairs whose full shingle sets are similar enough."""
     wanted = pairs.select(F.col("a").alias(key)).unionByName(pairs.select(F.col("b").alias(key))).distinct()
     sets = shingle_sets(documents.select(key, text).join(wanted, key, "left_semi"), key, text, width)
-    sets = write_parquet(sets.dropDuplicates(["id"]), run_dir(pairs.sparkSession, "shingle-sets"))
+    sets = sets.groupBy("id").agg(F.min("shingles").alias("shingles"))  # both joins read this one shuffle
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
     common = F.size(F.array_intersect("sa", "sb"))
@@ -164,13 +164,17 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     cut = percent / 100 - 4 * (0.25 * 0.75 * 1.35 / MINIMA) ** 0.5
     signed = write_parquet(signatures(documents, key, text, width), f"{folder}/signatures")
     digest = ["n_shingles", "digest0", "digest1"]
-    first = signed.where("n_shingles > 0").groupBy(*digest).agg(F.min("id").alias("id"))
-    classes = write_parquet(signed.join(first, [*digest, "id"], "left_semi").dropDuplicates(["id"]), f"{folder}/classes")
+    classes = signed.where("n_shingles > 0").groupBy(*digest).agg(
+        F.min(F.struct("id", *PLANES, *MAP, "bands")).alias("m"))
+    classes = write_parquet(classes.select(*digest, "m.*"), f"{folder}/classes")
 
+    # Ids combined with the random bucket key order the members of each bucket differently.
     members = classes.select("id", F.explode("bands").alias("bucket"))
     drawn = members.groupBy("bucket").agg(
-        F.min_by("id", F.xxhash64("id", "bucket")).alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    first = members.join(drawn, "bucket").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+        F.min(F.col("id").bitwiseXOR(F.col("bucket"))).alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    drawn = drawn.select("bucket", F.col("b").bitwiseXOR(F.col("bucket")).alias("b"))
+    members = write_parquet(members.join(drawn, "bucket"), f"{folder}/members")
+    first = members.where("id <> b").select(F.col("id").alias("a"), "b").distinct()
     first = plausible(first, classes, cut, percent).groupBy("a").agg(
         F.collect_list(F.struct(-F.col("likeness"), "b")).alias("c"))
     first = first.select("a", F.explode(F.slice(F.sort_array("c"), 1, DRAWS)).alias("c"))
@@ -179,7 +183,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     parts = write_parquet(connected_components(links), f"{folder}/parts")
 
     # Buckets that still hold more than one component.
-    placed = members.join(drawn.select("bucket"), "bucket").join(parts.withColumnRenamed("node", "id"), "id", "left")
+    placed = members.drop("b").join(parts.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     placed = placed.join(mixed.select("bucket"), "bucket").join(
