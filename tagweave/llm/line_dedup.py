@@ -51,7 +51,7 @@ def rarity_ranks(documents: DataFrame, text: str) -> np.ndarray:
         totals = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
             for _, _, texts in groups(batch.column(0).to_pylist()):
-                totals += np.bincount(_counter(words(b"\n".join(texts))[0]), minlength=COUNTERS)
+                np.add.at(totals, _counter(words(b"\n".join(texts))[0]), 1)
         used = np.flatnonzero(totals)
         for at in range(0, len(used), 1 << 16):
             part = used[at:at + (1 << 16)]
@@ -150,6 +150,12 @@ def _may_match(a: str, b: str, percent: int) -> Column:
             & ((size_a + size_b - differ) * union_share >= 2 * needed))
 
 
+def _follows(a: str, b: str) -> Column:
+    """Whether line ``a`` comes after line ``b``; compared column by column, which is faster than structs."""
+    return (F.col(f"{a}.id") > F.col(f"{b}.id")) | (
+        (F.col(f"{a}.id") == F.col(f"{b}.id")) & (F.col(f"{a}.line") > F.col(f"{b}.line")))
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """The classes ``(id, line)`` that resemble the earlier class they are paired with."""
     sides = pairs.select("id", "line").unionByName(pairs.select(F.col("early.id"), F.col("early.line"))).distinct()
@@ -179,14 +185,14 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     common = index.where(F.col("n") > COMMON)
     earliest = common.groupBy("token").agg(F.min(F.struct("id", "line", "size", "map0", "map1", "place")).alias("e"))
     tried = common.alias("l").join(earliest.select("token", "e.*").alias("e"), "token").where(
-        (F.struct("l.id", "l.line") > F.struct("e.id", "e.line")) & _may_match("l", "e", percent))
+        _follows("l", "e") & _may_match("l", "e", percent))
     tried = tried.groupBy("l.id", "l.line").agg(F.min(F.struct("e.id", "e.line")).alias("early"))
+    tried = write_parquet(tried, f"{folder}/tried")
     settled = write_parquet(_verified(tried, lines, percent), f"{folder}/settled")
 
     def earlier(later: DataFrame, rows: DataFrame) -> DataFrame:
         return later.alias("l").join(rows.alias("e"), [
-            F.col("l.token") == F.col("e.token"), F.struct("l.id", "l.line") > F.struct("e.id", "e.line"),
-            _may_match("l", "e", percent)]).select("l.id", "l.line", F.struct("e.id", "e.line").alias("early"))
+            F.col("l.token") == F.col("e.token"), _follows("l", "e"), _may_match("l", "e", percent)]).select("l.id", "l.line", F.struct("e.id", "e.line").alias("early"))
 
     rare = index.where(F.col("n") <= COMMON)
     pairs = earlier(rare, rare).unionByName(earlier(common.join(settled, ["id", "line"], "left_anti"), common))
