@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -133,6 +133,17 @@ class InterestGraph:
         vertices = user_vertices(accounts, limit)
         return cls(vertices, interest_edges(vertices, categories, interests), min_shared)
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "InterestGraph":
+        """A stored graph: its vertices, edges and friendships as written, later additions included.
+
+        Stored edges carry the tag's text only, which then also serves as its id.
+        """
+        edges = spark.read.parquet(f"{folder}/interest_edges").select(
+            "user_id", F.col("tag").alias("tag_id"), "tag").distinct()
+        friends = spark.read.parquet(f"{folder}/friendships").select("src", "dst")
+        return cls(spark.read.parquet(f"{folder}/user_vertices"), edges, _friends=friends)
+
     @property
     def tags(self) -> DataFrame:
         return self.edges.select("tag_id", "tag").distinct()

@@ -219,7 +219,7 @@ def suggested_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int = 15
     f = _directed(g.friends)
     seed_tags = restrict(e, seeds)
     seeded_f = restrict(f, seeds, "src")
-    none = F.lit(None).cast("long")
+    none = F.lit(None).cast(e.schema["tag_id"].dataType)
     holders = e.select("tag_id", F.col("user_id").alias("s"))
     # Users sharing a tag with the seed (other than the seed).
     st, h = split_hot_keys(seed_tags, "tag_id", holders, "tag_id")

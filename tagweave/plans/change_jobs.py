@@ -10,6 +10,8 @@ from tagweave.operators import cache as K
 from tagweave.operators import changes as C
 from tagweave.operators import quality as Q
 from tagweave.operators.graph import InterestGraph, category_tags
+from tagweave.operators.recommend import common_interests
+from tagweave.plans.graph_jobs import write_graph
 from tagweave.sources.storage import run_dir
 from tagweave.sources.tables import Tables
 
@@ -280,6 +282,26 @@ def registration_batch_job(spark: SparkSession, tables_dir: str, out: str | None
     return _write(outcomes, f"{out}/outcomes")
 
 
+def common_interests_after_updates(spark: SparkSession, tables_dir: str, k: int = 10,
+                                   out: str | None = None) -> DataFrame:
+    """Common-interest lists from a stored graph to which bulk tags and sign-ups were added.
+
+    Stores the graph of the tables, then the graph after the bulk tag requests and
+    accepted sign-ups, and recommends from the latter without deriving it again.
+    Friendships stay as last derived.
+    """
+    out = out or run_dir(spark, "graph_updates")
+    t = Tables(spark, tables_dir)
+    write_graph(InterestGraph.from_tables(t.accounts, t.interest_categories, t.account_interests), f"{out}/synced")
+    stored = InterestGraph.from_folder(spark, f"{out}/synced")
+    _, edges, _ = C.add_tags_bulk(C.AccountState(t.accounts), stored.edges, t.change_requests)
+    _, _, joined, links = registration_batch(t.accounts, t.interest_categories, t.signup_requests)
+    vertices = stored.vertices.unionByName(joined.select("user_id", "username", "email"))
+    edges = edges.unionByName(links.select("user_id", "tag"))
+    write_graph(InterestGraph(vertices, edges, _friends=stored.friends), f"{out}/updated")
+    return common_interests(InterestGraph.from_folder(spark, f"{out}/updated"), None, 1, k)
+
+
 def audit_email_changes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.audit_email_changes(Tables(spark, tables_dir).profile_changes)
 

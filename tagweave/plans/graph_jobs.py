@@ -4,6 +4,8 @@ Each function takes a Spark session and the folder holding the tables, reads
 what it needs with declared schemas and returns the result frame.  Jobs that
 write put their files under ``out`` (default: a run folder in the session's
 checkpoint folder) and return frames read back from what they wrote.
+Recommendation jobs read a stored graph instead of the tables when given its
+folder as ``graph_dir``.
 """
 
 from __future__ import annotations
@@ -29,6 +31,11 @@ def load_graph(spark: SparkSession, tables_dir: str, limit: int = 0, min_shared:
     return InterestGraph.from_tables(t.accounts, t.interest_categories, t.account_interests, limit, min_shared)
 
 
+def stored_or_built(spark: SparkSession, tables_dir: str, graph_dir: str | None) -> InterestGraph:
+    """The graph stored under ``graph_dir``, or one built from the tables when none is given."""
+    return InterestGraph.from_folder(spark, graph_dir) if graph_dir else load_graph(spark, tables_dir)
+
+
 def graph_vertices_report(spark: SparkSession, tables_dir: str, limit: int = 0) -> DataFrame:
     """Users entering the graph: active accounts, optionally the first ``limit`` by id."""
     return user_vertices(Tables(spark, tables_dir).accounts, limit)
@@ -182,39 +189,41 @@ def export_graph_job(spark: SparkSession, tables_dir: str, out: str | None = Non
 
 
 def friends_of_friends_report(spark: SparkSession, tables_dir: str, k: int = 10,
-                              seeds: DataFrame | None = None) -> DataFrame:
-    return R.friends_of_friends(load_graph(spark, tables_dir), seeds, k)
+                              seeds: DataFrame | None = None, graph_dir: str | None = None) -> DataFrame:
+    return R.friends_of_friends(stored_or_built(spark, tables_dir, graph_dir), seeds, k)
 
 
 def common_interests_report(spark: SparkSession, tables_dir: str, k: int = 10, min_shared: int = 1,
-                            seeds: DataFrame | None = None) -> DataFrame:
-    return R.common_interests(load_graph(spark, tables_dir), seeds, min_shared, k)
+                            seeds: DataFrame | None = None, graph_dir: str | None = None) -> DataFrame:
+    return R.common_interests(stored_or_built(spark, tables_dir, graph_dir), seeds, min_shared, k)
 
 
 def suggested_tags_report(spark: SparkSession, tables_dir: str, k: int = 15,
-                          seeds: DataFrame | None = None) -> DataFrame:
-    return R.suggested_tags(load_graph(spark, tables_dir).persist(), seeds, k)
+                          seeds: DataFrame | None = None, graph_dir: str | None = None) -> DataFrame:
+    return R.suggested_tags(stored_or_built(spark, tables_dir, graph_dir).persist(), seeds, k)
 
 
 def collaborative_tags_report(spark: SparkSession, tables_dir: str, k: int = 10,
-                              seeds: DataFrame | None = None) -> DataFrame:
-    return R.collaborative_tags(load_graph(spark, tables_dir), seeds, k)
+                              seeds: DataFrame | None = None, graph_dir: str | None = None) -> DataFrame:
+    return R.collaborative_tags(stored_or_built(spark, tables_dir, graph_dir), seeds, k)
 
 
-def network_stats_report(spark: SparkSession, tables_dir: str, seeds: DataFrame | None = None) -> DataFrame:
-    return R.network_stats(load_graph(spark, tables_dir), seeds)
+def network_stats_report(spark: SparkSession, tables_dir: str, seeds: DataFrame | None = None,
+                         graph_dir: str | None = None) -> DataFrame:
+    return R.network_stats(stored_or_built(spark, tables_dir, graph_dir), seeds)
 
 
 def network_stats_approx_report(spark: SparkSession, tables_dir: str,
-                                seeds: DataFrame | None = None) -> DataFrame:
-    return R.network_stats_approx(load_graph(spark, tables_dir), seeds)
+                                seeds: DataFrame | None = None, graph_dir: str | None = None) -> DataFrame:
+    return R.network_stats_approx(stored_or_built(spark, tables_dir, graph_dir), seeds)
 
 
 def recommendation_bundle_job(spark: SparkSession, tables_dir: str, k: int = 10,
-                              seeds: DataFrame | None = None, out: str | None = None) -> DataFrame:
+                              seeds: DataFrame | None = None, out: str | None = None,
+                              graph_dir: str | None = None) -> DataFrame:
     """Home-screen bundle for every seed, written as one table and read back."""
     out = out or run_dir(spark, "recommendation_bundle")
-    g = load_graph(spark, tables_dir).persist()
+    g = stored_or_built(spark, tables_dir, graph_dir).persist()
     bundle = R.recommendation_bundle(g, seeds, k)
     bundle.write.mode("overwrite").parquet(out)
     return spark.read.schema(bundle.schema).parquet(out)
@@ -224,11 +233,12 @@ def classify_tags_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.classify_tags(Tables(spark, tables_dir).interest_categories)
 
 
-def match_cards_report(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return C.match_cards(R.common_interests(load_graph(spark, tables_dir), None, 1, k))
+def match_cards_report(spark: SparkSession, tables_dir: str, k: int = 10, graph_dir: str | None = None) -> DataFrame:
+    return C.match_cards(R.common_interests(stored_or_built(spark, tables_dir, graph_dir), None, 1, k))
 
 
-def card_connections_report(spark: SparkSession, tables_dir: str, k: int = 10, n: int = 4) -> DataFrame:
-    g = load_graph(spark, tables_dir).persist()
+def card_connections_report(spark: SparkSession, tables_dir: str, k: int = 10, n: int = 4,
+                            graph_dir: str | None = None) -> DataFrame:
+    g = stored_or_built(spark, tables_dir, graph_dir).persist()
     cards = C.match_cards(R.common_interests(g, None, 1, k))
     return C.card_connections(cards, g, n)

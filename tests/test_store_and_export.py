@@ -12,9 +12,10 @@ from tagweave.operators import cache as C
 from tagweave.operators import recommend as R
 from tagweave.operators.changes import link_signup_tags
 from tagweave.operators.graph import InterestGraph
-from tagweave.plans.graph_jobs import export_graph
+from tagweave.plans.change_jobs import common_interests_after_updates
+from tagweave.plans.graph_jobs import common_interests_report, export_graph, write_graph
 from tagweave.sources.tables import SCHEMAS, Tables
-from tests.conftest import tables
+from tests.conftest import assert_same, spark_rows, tables
 
 T0 = dt.datetime(2024, 5, 1, 12, 0, 0)
 
@@ -107,3 +108,28 @@ def test_signup_links_keep_known_distinct_ids_of_accepted_rows(spark):
     )
     got = sorted(tuple(r) for r in link_signup_tags(registered, cats).collect())
     assert got == [(10, 1, "Yoga", 1.0, at), (10, 2, "Cine", 1.0, at)]
+
+
+def test_stored_graph_recommends_like_the_built_one(spark, graph, scratch):
+    write_graph(graph, scratch)
+    stored = InterestGraph.from_folder(spark, scratch)
+    for operator in (R.friends_of_friends, R.common_interests, R.suggested_tags, R.collaborative_tags, R.network_stats):
+        assert_same(spark_rows(operator(stored)), spark_rows(operator(graph)), operator.__name__)
+
+
+def test_tags_added_to_the_stored_graph_change_recommendations(spark, scratch):
+    common_interests_after_updates(spark, tables("sf0.001"), out=scratch)
+    before, after = (spark.read.parquet(f"{scratch}/{part}/interest_edges") for part in ("synced", "updated"))
+    added = after.exceptAll(before)
+    assert added.count() > 0 and before.exceptAll(after).count() == 0
+    held = {}
+    for user, tag in after.collect():
+        held.setdefault(user, set()).add(tag)
+    expected = {
+        u: [v for _, v in sorted((-len(tags & held[v]), v) for v in held if v != u and tags & held[v])[:5]]
+        for u, tags in held.items()}
+    got = {}
+    rows = common_interests_report(spark, tables("sf0.001"), 5, graph_dir=f"{scratch}/updated").orderBy("rank").collect()
+    for r in rows:
+        got.setdefault(r.user_id, []).append(r.candidate_id)
+    assert got == {u: c for u, c in expected.items() if c}
