@@ -33,9 +33,10 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keeps one document of each group of near duplicates, with or without a ``doc_id``."""
+    rows, _ = near_duplicates.with_row_ids(docs, "doc_id")
+    kept = near_duplicates.near_duplicates(rows, "row_id").where("kept").select("row_id").distinct()
+    return rows.join(kept, "row_id", "left_semi").drop("row_id")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ whose components still differ are compared with each other, so no link is lost a
 no bucket is expanded into all its pairs.
 
 Texts that are null or hold no words are linked with nothing.  Repeated ids count as one
-document for links.  Columns other than the two named are not read.
+document for links.  Documents without an id are compared like all others, each as a
+document of its own that comes after those with an id.  Columns other than the two named
+are not read.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagweave.functions.ordering import serial_ids
 from tagweave.llm.components import connected_components
 from tagweave.llm.wordhash import BASE, groups, mix, shingles, words_by_text
 from tagweave.sources.storage import run_dir, write_parquet
@@ -152,14 +155,34 @@ def confirm(pairs: DataFrame, documents: DataFrame, key: str, text: str, width:
         common * 100 >= (F.size("sa") + F.size("sb") - common) * percent).select("a", "b")
 
 
+def with_row_ids(documents: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """Add ``row_id``: the key, or for rows without one a number above the largest key; and that key.
+
+    Rows without a key are written once, so that each keeps its number.
+    """
+    spark = documents.sparkSession
+    rows = documents.withColumn("row_id", F.col(key).cast("long"))
+    highest, unnamed = rows.agg(F.max("row_id"), F.count_if(F.col("row_id").isNull())).first()
+    highest = highest or 0
+    if not unnamed:
+        return rows, highest
+    rest = rows.where("row_id is null").withColumn("row_id", F.monotonically_increasing_id())
+    rest = write_parquet(rest, run_dir(spark, "rows-without-key")).withColumnRenamed("row_id", "written")
+    rest = serial_ids(rest, "written", F.lit(True), F.lit(highest), "row_id").drop("written")
+    return rows.where("row_id is not null").unionByName(rest), highest
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
                     percent: int = 80) -> DataFrame:
     """One row per document: ``key``, ``n_shingles``, ``component_id``, ``kept``.
 
     Documents whose shingle sets share at least ``percent`` of their union are linked;
     ``component_id`` is the smallest id that links reach, and only that document is kept.
+    It is null where links reach no document with an id; the first of those is kept.
     """
     spark = documents.sparkSession
+    documents, highest = with_row_ids(documents.select(key, text), key)
+    name, key = key, "row_id"
     folder = run_dir(spark, "near-duplicates")
     cut = percent / 100 - 4 * (0.25 * 0.75 * 1.35 / MINIMA) ** 0.5
     signed = write_parquet(signatures(documents, key, text, width), f"{folder}/signatures")
@@ -200,5 +223,6 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         *digest, F.coalesce("component", "id").alias("component_id"))
     found = signed.select("id", *digest).join(lowest, digest, "left")
     component = F.coalesce("component_id", "id")
-    return found.select(F.col("id").alias(key), "n_shingles", component.alias("component_id"),
+    return found.select(F.when(F.col("id") <= highest, F.col("id")).alias(name), "n_shingles",
+                        F.when(component <= highest, component).alias("component_id"),
                         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))

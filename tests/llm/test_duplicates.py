@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_near_duplicates
 from tagweave.llm.components import connected_components
 from tagweave.llm.line_dedup import drop_repeated_lines
 from tagweave.llm.near_duplicates import near_duplicates
@@ -60,6 +62,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert len(got) == len(rows)
 
 
+def test_documents_without_an_id(spark):
+    draw = random.Random(8)
+    one, two, three = (" ".join(draw.choices([f"w{i}" for i in range(400)], k=60)) for _ in range(3))
+    rows = [(5, one), (None, one), (3, one), (None, one + " more"), (None, two), (None, two), (None, three), (8, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], SCHEMA)
+    got = near_duplicates(docs).select("doc_id", "component_id", "kept").collect()
+    assert Counter(map(tuple, got)) == Counter({
+        (3, 3, True): 1, (5, 3, False): 1, (None, 3, False): 2, (None, None, True): 3, (None, None, False): 1, (8, 8, True): 1})
+    kept = without_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(3, one), (None, two), (None, three), (8, None), (None, None)])
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 140)] + [(5, 5)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
