@@ -1,6 +1,7 @@
 """Removal of repeated lines by an exact set-similarity join.
 
-A line's tokens are its distinct words.  The tokens of each line are ordered from rare to
+A line's tokens are its distinct words; text in scripts that put no spaces between words
+counts as its runs of three characters.  The tokens of each line are ordered from rare to
 common; two lines of Jaccard similarity t or more then share a token within the first
 ``size - ceil(t * size) + 1`` of both (prefix filter).  Pairs that share one are kept
 only if their sizes (length filter), the places of the shared token (positional filter)
@@ -15,8 +16,8 @@ classes share is first compared with its earliest class only, which settles grou
 near copies without expanding them into pairs; what remains is compared with all
 earlier classes.
 
-Lines of fewer than ``min_tokens`` distinct words always stay: repeating "Yes." is not
-copying.  A null text stays null, and an empty one empty.  Repeated document ids are
+Lines of fewer than ``min_tokens`` distinct tokens and fewer than ``min_chars`` characters
+besides white space always stay: repeating "Yes." is not copying.  A null text stays null, and an empty one empty.  Repeated document ids are
 treated as copies of one document's lines.  All columns are kept.
 """
 
@@ -30,12 +31,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.llm.wordhash import distinct, groups, mix, words
+from tagweave.llm.wordhash import BASE, distinct, groups, mix, words
 from tagweave.sources.storage import run_dir, write_parquet
 
 COUNTERS = 1 << 22
 LINE_BITS, RANK_BITS, HASH_BITS = 20, 8, 36
 COMMON = 64  # classes sharing a token, beyond which its earliest class is tried first
+RUN = 3  # characters to a token in scripts without spaces
+# The first two UTF-8 bytes of their characters: Thai to Tibetan, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = np.zeros(1 << 16, dtype=bool)
+for _first, _last in ((0xE0B8, 0xE0BF), (0xE180, 0xE181), (0xE19E, 0xE19F), (0xE2BA, 0xE2BF), (0xE380, 0xE9BF),
+                      (0xEFBC, 0xEFBE), (0xF0A0, 0xF0B3)):
+    UNSPACED[_first:_last + 1] = True
 LINE_COLUMNS = ("id long, line int, size int, digest0 long, digest1 long, map0 long, map1 long, "
                 "prefix array<int>, tokens array<int>")
 
@@ -44,6 +51,30 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - 22)).astype(np.int64)
 
 
+def tokens_in_order(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and start offset of each token of UTF-8 ``data``, repeated ones included."""
+    raw = np.frombuffer(data, dtype=np.uint8)
+    at = np.flatnonzero(raw >= 0xE0)
+    at = at[UNSPACED[raw[at].astype(np.int64) << 8 | raw[at + 1]]]
+    if not len(at):
+        return words(data)
+    ends = at + 3 + (raw[at] >= 0xF0)
+    others, codes = raw.copy(), np.zeros(len(at), dtype=np.uint64)
+    for i in range(4):
+        inside = at + i < ends
+        codes[inside] = codes[inside] << np.uint64(8) | raw[at[inside] + i]
+        others[at[inside] + i] = 0x20
+    adjacent = np.append(at[1:] == ends[:-1], False)
+    joined, hashes = np.ones(len(at), dtype=bool), codes
+    for i in range(1, RUN):
+        joined = joined & np.roll(adjacent, 1 - i)
+        hashes = mix(hashes * BASE + np.where(joined, np.roll(codes, -i), np.uint64(0)))
+    found, starts = words(others.tobytes())
+    starts = np.concatenate([starts, at])
+    order = np.argsort(starts, kind="stable")
+    return np.concatenate([found, hashes])[order], starts[order]
+
+
 def rarity_ranks(documents: DataFrame, text: str) -> np.ndarray:
     """For each counter, the rounded logarithm of how many words fall to it (0: at most one)."""
 
@@ -51,7 +82,7 @@ def rarity_ranks(documents: DataFrame, text: str) -> np.ndarray:
         totals = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
             for _, _, texts in groups(batch.column(0).to_pylist()):
-                np.add.at(totals, _counter(words(b"\n".join(texts))[0]), 1)
+                np.add.at(totals, _counter(tokens_in_order(b"\n".join(texts))[0]), 1)
         used = np.flatnonzero(totals)
         for at in range(0, len(used), 1 << 16):
             part = used[at:at + (1 << 16)]
@@ -69,11 +100,13 @@ def prefix_length(sizes: np.ndarray, percent: int) -> np.ndarray:
     return sizes - -(-sizes * percent // 100) + 1
 
 
-def line_sets(texts: list[bytes], ranks: np.ndarray, min_tokens: int, percent: int) -> Iterator[dict[str, np.ndarray]]:
+def line_sets(texts: list[bytes], ranks: np.ndarray, min_tokens: int, min_chars: int,
+              percent: int) -> Iterator[dict[str, np.ndarray]]:
     """Token sets of the lines of ``texts``: the text's number, the line's, and what joins need."""
     data = b"\n".join(texts)
     breaks = np.flatnonzero(np.frombuffer(data, dtype=np.uint8) == 10)
-    hashes, starts = words(data)
+    bounds = np.concatenate([[-1], breaks, [len(data)]])
+    hashes, starts = tokens_in_order(data)
     line_of = np.searchsorted(breaks, starts)
     text_first = np.searchsorted(breaks, np.cumsum([0, *(len(t) + 1 for t in texts[:-1])]))
     step = 1 << LINE_BITS
@@ -90,6 +123,11 @@ def line_sets(texts: list[bytes], ranks: np.ndarray, min_tokens: int, percent: i
         firsts = np.flatnonzero(np.diff(lines, prepend=-1))
         sizes = np.diff(firsts, append=len(keys))
         enough = sizes >= min_tokens
+        few = np.flatnonzero(~enough)
+        begin, end = (bounds[lines[firsts[few]] + low + i] for i in (0, 1))
+        few, begin, end = (x[end - begin > min_chars] for x in (few, begin, end))
+        enough[few] = [len(b"".join(data[b + 1:e].split()).decode("utf-8", "surrogatepass")) >= min_chars
+                       for b, e in zip(begin, end, strict=True)]
         keys = keys[np.repeat(enough, sizes)]
         lines, sizes = lines[firsts][enough] + low, sizes[enough]
         if not len(lines):
@@ -116,7 +154,7 @@ def line_sets(texts: list[bytes], ranks: np.ndarray, min_tokens: int, percent: i
 
 
 def tokenised_lines(documents: DataFrame, key: str, text: str, ranks: Broadcast, min_tokens: int,
-                    percent: int) -> DataFrame:
+                    min_chars: int, percent: int) -> DataFrame:
     names = [c.split()[0] for c in LINE_COLUMNS.split(", ")]
 
     def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -126,7 +164,7 @@ def tokenised_lines(documents: DataFrame, key: str, text: str, ranks: Broadcast,
         for batch in batches:
             ids = batch.column(0)
             for first, _, texts in groups(batch.column(1).to_pylist()):
-                for x in line_sets(texts, ranks.value, min_tokens, percent):
+                for x in line_sets(texts, ranks.value, min_tokens, min_chars, percent):
                     yield pa.RecordBatch.from_arrays([
                         ids.take(pa.array(x["text"] + first)), pa.array(x["line"].astype(np.int32)),
                         pa.array(x["size"].astype(np.int32)),
@@ -168,12 +206,12 @@ def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
 
 
 def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80,
-                   min_tokens: int = 5) -> DataFrame:
+                   min_tokens: int = 5, min_chars: int = 40) -> DataFrame:
     """``(id, line)`` of every line that resembles an earlier one; lines count from 0."""
     spark = documents.sparkSession
     folder = run_dir(spark, "line-dedup")
     ranks = spark.sparkContext.broadcast(rarity_ranks(documents, text))
-    lines = write_parquet(tokenised_lines(documents, key, text, ranks, min_tokens, percent), f"{folder}/lines")
+    lines = write_parquet(tokenised_lines(documents, key, text, ranks, min_tokens, min_chars, percent), f"{folder}/lines")
     digest = ["size", "digest0", "digest1"]
     classes = lines.groupBy(*digest).agg(F.min(F.struct("id", "line", "map0", "map1", "prefix")).alias("m"))
     classes = write_parquet(classes.select(*digest, "m.*"), f"{folder}/classes")
@@ -206,12 +244,12 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
 
 def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80,
-                        min_tokens: int = 5, removed: str | None = None) -> DataFrame:
+                        min_tokens: int = 5, min_chars: int = 40, removed: str | None = None) -> DataFrame:
     """``documents`` without the lines that repeat earlier ones.
 
     ``removed`` names a column to add with the number of lines taken from each document.
     """
-    gone = repeated_lines(documents, key, text, percent, min_tokens).distinct().groupBy("id").agg(
+    gone = repeated_lines(documents, key, text, percent, min_tokens, min_chars).distinct().groupBy("id").agg(
         F.collect_list("line").alias("gone"))
     joined = documents.select(F.struct("*").alias("d")).join(
         gone, F.col(f"d.{key}").cast("long") == F.col("id"), "left")

@@ -93,9 +93,10 @@ def test_repeated_lines_equal_brute_force(spark, monkeypatch):
         kept = []
         for line in (text or "").split("\n"):
             tokens = frozenset(line.lower().split())
-            if len(tokens) < 5 or not any(alike(tokens, s) for s in seen):
+            compared = len(tokens) >= 5 or len("".join(line.split())) >= 40
+            if not compared or not any(alike(tokens, s) for s in seen):
                 kept.append(line)
-            if len(tokens) >= 5:
+            if compared:
                 seen.append(tokens)
         expected[doc_id] = None if text is None else "\n".join(kept)
     result = drop_repeated_lines(spark.createDataFrame(docs, SCHEMA))
@@ -103,6 +104,15 @@ def test_repeated_lines_equal_brute_force(spark, monkeypatch):
     assert {r.doc_id: r.text for r in result.collect()} == expected
 
 
+def test_repeated_lines_without_spaces(spark):
+    draw = random.Random(2)
+    one, two = ("".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(60)) for _ in range(2))  # made up for the test
+    texts = [one, f"{two}\n\u662f\u7684", f"{one}\n\u662f\u7684", f"x {one[:30]}\u3042{one[31:]}", one[:30] + two[:30], "ab" * 30, "ab" * 30]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == [one, texts[1], "\u662f\u7684", "", texts[4], "ab" * 30, ""]
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, drop_repeated_lines])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
