@@ -1,6 +1,7 @@
 """Document fingerprints by Order MinHash, in SQL functions only.
 
-A text is taken as the k-mers of its words (of its characters, where spaces are rare).
+A text is taken as the k-mers of its words.  A run of more than 40 characters without a
+space counts as its characters, so an edit changes only the k-mers near it.
 Equal k-mers are told apart by their occurrence number.  Hashes of (k-mer, occurrence)
 fall into 64 ranges; from each range the two smallest are selected, put back into text order
 and hashed as a tuple.  Two texts agree in such a hash only if they share both k-mers in the
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 WORDS = 5
 RANGE_BITS = 6
-LONGEST_WORD = 40  # mean length from which a text is taken by characters
+LONGEST_WORD = 40  # longer runs without a space are taken by characters
 MOST_STRETCHES = 1_000
 
 
@@ -41,6 +42,16 @@ def _repeats(ordered: Column, rank: Column, at: Column) -> Column:
     return F.when(F.get(ordered, at - 4)["rank"] == rank, count(27)).otherwise(count(1))
 
 
+def _words(text: Column) -> Column:
+    def is_long(word: Column) -> Column:
+        return F.length(word) > LONGEST_WORD
+
+    def cut(words: Column) -> Column:
+        return F.flatten(F.transform(words, lambda w: F.when(is_long(w), F.split(w, "")).otherwise(F.array(w))))
+
+    return let(F.split(text, " "), lambda words: F.when(F.exists(words, is_long), cut(words)).otherwise(words))
+
+
 def _range(value: Column) -> Column:
     return F.shiftright(value, 64 - RANGE_BITS)
 
@@ -81,9 +92,7 @@ def fingerprint(text: Column) -> Column:
 
         return F.array_compact(F.transform(chosen, code))
 
-    words = F.split(text, " ")
-    words = F.when(F.size(words) * LONGEST_WORD < F.length(text), F.split(text, "")).otherwise(words)
-    return let(let(let(let(words, kmers), ranked), smallest), tuples)
+    return let(let(let(let(_words(text), kmers), ranked), smallest), tuples)
 
 
 def likeness(a: Column, b: Column) -> Column:

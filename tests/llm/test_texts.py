@@ -56,6 +56,14 @@ def test_fingerprints_follow_order(spark):
     assert all(r.f for r in rows.collect())
 
 
+def test_fingerprints_of_partly_unspaced_texts(spark):
+    draw = random.Random(6)
+    unspaced = "".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(900))  # made up for the test
+    edited = unspaced[:600] + " ".join(draw.choices([f"w{i}" for i in range(3000)], k=60))
+    a, b = (order_minhash.fingerprint(F.col(c)) for c in "ab")
+    assert spark.createDataFrame([(unspaced, edited)], "a string, b string").select(order_minhash.likeness(a, b)).first()[0] > 0.2
+
+
 def test_next_rows_follow_descending_keys(spark):
     keys = random.Random(5).sample(range(10_000), 300)
     rows = spark.createDataFrame([(k, f"t{k}") for k in keys], "k long, text string").repartition(7)
