@@ -4,7 +4,8 @@ A text is taken as the k-mers of its words.  A run of more than 40 characters wi
 space counts as its characters, so an edit changes only the k-mers near it.
 Equal k-mers are told apart by their occurrence number.  Hashes of (k-mer, occurrence)
 fall into 64 ranges; from each range the two smallest are selected, put back into text order
-and hashed as a tuple.  Two texts agree in such a hash only if they share both k-mers in the
+and hashed as a tuple.  A range with only one k-mer borrows the smallest of the next used
+range (the last one that of the first), so every hash covers an ordered pair.  Two texts agree in such a hash only if they share both k-mers in the
 same order, so the share of equal hashes follows edit distance and not only
 the shared vocabulary (Marcais et al., Locality-sensitive hashing for the edit distance;
 the ranges take the place of one permutation for each hash).
@@ -83,10 +84,8 @@ def fingerprint(text: Column) -> Column:
 
     def tuples(chosen: Column) -> Column:
         def code(first: Column, i: Column) -> Column:
-            before, after = F.get(chosen, i - 1), F.get(chosen, i + 1)
-            alone = after.isNull() | (_range(after["rank"]) != _range(first["rank"]))
+            before, after = F.get(chosen, i - 1), F.get(chosen, (i + 1) % F.size(chosen))
             return F.when((i > 0) & (_range(before["rank"]) == _range(first["rank"])), None).when(
-                alone, F.hash(first["rank"])).when(
                 first["place"] < after["place"], F.hash(first["rank"], after["rank"])).otherwise(
                 F.hash(after["rank"], first["rank"]))
 

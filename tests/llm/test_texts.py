@@ -64,6 +64,17 @@ def test_fingerprints_of_partly_unspaced_texts(spark):
     assert spark.createDataFrame([(unspaced, edited)], "a string, b string").select(order_minhash.likeness(a, b)).first()[0] > 0.2
 
 
+def test_fingerprints_of_short_texts_follow_order(spark):
+    draw = random.Random(7)
+    rows = []
+    for _ in range(50):
+        sentences = [" ".join(f"w{draw.randrange(3000)}" for _ in range(10)) for _ in range(5)]
+        rows.append((" ".join(sentences), " ".join(reversed(sentences))))
+    a, b = (order_minhash.fingerprint(F.col(c)) for c in "ab")
+    near = spark.createDataFrame(rows, "a string, b string").select(F.avg(order_minhash.likeness(a, b))).first()[0]
+    assert near < 0.25
+
+
 def test_next_rows_follow_descending_keys(spark):
     keys = random.Random(5).sample(range(10_000), 300)
     rows = spark.createDataFrame([(k, f"t{k}") for k in keys], "k long, text string").repartition(7)
