@@ -4,7 +4,7 @@ Each text becomes the set of its distinct word shingles.  128 minima of the set
 
 - band keys (32 bands of 4 minima), which propose candidates: two texts of similarity 0.8
   miss each other in all bands once in about 20 million cases;
-- a signature of the two low bits of every minimum, packed into bit planes.  The share of
+- a signature of two bits of every minimum, packed into bit planes.  The share of
   equal minima follows from bit counts and is corrected for the quarter of unequal
   minima whose two bits agree by chance.
 
@@ -52,7 +52,11 @@ def minima(sets: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 
 def bit_planes(values: np.ndarray) -> np.ndarray:
-    """The two low bits of the minima as four 64-bit columns."""
+    """Two bits of each of the minima as four 64-bit columns.
+
+    The low bits of two unequal minima agree under every seed or under none, so they are spread first.
+    """
+    values = mix(values)
     planes = [np.packbits(((values >> np.uint64(bit)) & np.uint64(1)).astype(np.uint8), axis=0) for bit in (0, 1)]
     return np.concatenate([np.ascontiguousarray(p.T).view(np.int64) for p in planes], axis=1)
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import without_near_duplicates
 from tagweave.llm.components import connected_components
 from tagweave.llm.line_dedup import drop_repeated_lines
-from tagweave.llm.near_duplicates import near_duplicates
+from tagweave.llm.near_duplicates import MINIMA, bit_planes, minima, near_duplicates
 
 SCHEMA = "doc_id long, text string, id string"
 
@@ -62,6 +63,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert len(got) == len(rows)
 
 
+def test_signatures_of_unequal_shingles_agree_by_chance():
+    for other in (5, 6, 9):
+        a, b = bit_planes(minima(np.array([1, other], dtype=np.uint64), np.array([0, 1])))
+        agree = MINIMA - sum(np.bitwise_count(((a[i] ^ b[i]) | (a[i + 2] ^ b[i + 2])).view(np.uint64)) for i in (0, 1))
+        assert 0.1 * MINIMA < agree < 0.4 * MINIMA
+
+
 def test_documents_without_an_id(spark):
     draw = random.Random(8)
     one, two, three = (" ".join(draw.choices([f"w{i}" for i in range(400)], k=60)) for _ in range(3))
