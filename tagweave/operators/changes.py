@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagweave.functions.caching import cached
 from tagweave.functions.fold import fold_by_key
 from tagweave.functions.ordering import prior_count, serial_ids
 from tagweave.functions.text import is_refused
@@ -94,7 +95,7 @@ def add_photos(state: AccountState, photos: DataFrame, requests: DataFrame,
         F.when(~F.col("_active_now"), "inactive_user").when(over, "over_quota").when(F.col("url").isNull(), "not_null")
     )
     req = req.withColumn("reason", reason).withColumn("_ok", F.col("reason").isNull())
-    req = serial_ids(req, "seq", F.col("_ok"), F.lit(_max_or_zero(photos, "photo_id")), "photo_id").persist()
+    req = serial_ids(req, "seq", F.col("_ok"), F.lit(_max_or_zero(photos, "photo_id")), "photo_id").transform(cached)
     outcomes = req.select(
         "seq", "user_id", F.when(F.col("_ok"), "accepted").otherwise("rejected").alias("outcome"), "reason",
         "photo_id",
@@ -140,7 +141,7 @@ def add_interests(state: AccountState, interests: DataFrame, categories: DataFra
         .when(F.col("_stored_pair") | (F.col("_first") < F.col("seq")), "duplicate")
         .when(~F.col("_known_cat"), "unknown_category")
     )
-    req = req.withColumn("reason", reason).withColumn("_ok", F.col("reason").isNull()).persist()
+    req = req.withColumn("reason", reason).withColumn("_ok", F.col("reason").isNull()).transform(cached)
     stored_level = F.coalesce(F.col("level"), F.lit(1).cast("short")).cast("short")
     outcomes = req.select(
         "seq", "user_id", "category_id", F.when(F.col("_ok"), "accepted").otherwise("rejected").alias("outcome"),
@@ -175,7 +176,7 @@ def update_interest_levels(interests: DataFrame, requests: DataFrame,
         .when(F.col("level").isNotNull() & ~F.col("level").between(1, 5), "bad_level")
         .otherwise("applied")
     )
-    req = req.withColumn("outcome", outcome).persist()
+    req = req.withColumn("outcome", outcome).transform(cached)
     last = req.where(F.col("outcome") == "applied").groupBy("user_id", "category_id").agg(
         F.max_by(F.struct("level", "ts"), "seq").alias("_last")
     )
@@ -251,7 +252,7 @@ def update_bios_versioned(accounts: DataFrame, requests: DataFrame) -> tuple[Dat
     req = of_kind(requests, "set_bio_versioned").join(
         accounts.select("user_id", F.col("version").alias("_version")), "user_id", "left"
     ).select("seq", "user_id", "read_version", "bio", "_version", is_refused(F.col("bio")).alias("_refused"))
-    folded = fold_by_key(req, "user_id", ["seq"], _versioned_start, _versioned_step, VERSIONED_OUT).persist()
+    folded = fold_by_key(req, "user_id", ["seq"], _versioned_start, _versioned_step, VERSIONED_OUT).transform(cached)
     final = folded.where(F.col("outcome") == "applied").groupBy("user_id").agg(
         F.max("version_after").alias("_v")
     )
@@ -325,7 +326,7 @@ def create_connections(accounts: DataFrame, connections: DataFrame,
         .when(F.col("_stored").isNotNull() | (F.col("seq") > F.col("_first")), "exists")
         .otherwise("created")
     )
-    req = req.withColumn("outcome", outcome).persist()
+    req = req.withColumn("outcome", outcome).transform(cached)
     created = req.where(F.col("outcome") == "created").select(
         "user_id_1", "user_id_2", F.col("ts").alias("connected_at")
     )
@@ -364,7 +365,7 @@ def add_tags_bulk(state: AccountState, edges: DataFrame, requests: DataFrame,
     creator = events.groupBy("user_id", "tag").agg(
         F.min_by(F.struct("seq", "_mine"), F.coalesce("seq", F.lit(-(1 << 62)))).alias("_c")
     ).where(F.col("_c._mine"))
-    creator = creator.persist()
+    creator = creator.transform(cached)
     credited = creator.groupBy(F.col("_c.seq").alias("seq")).agg(F.count(F.lit(1)).alias("tags_added"))
     outcomes = req.join(credited, "seq", "left").select(
         "seq", "user_id", F.when(F.col("reason").isNull(), "applied").otherwise("rejected").alias("outcome"),
@@ -401,7 +402,7 @@ def register_users(accounts: DataFrame, signups: DataFrame) -> tuple[DataFrame,
     )
     req = req.withColumn("outcome", outcome)
     req = serial_ids(req, "seq", F.col("outcome") == "accepted", F.lit(_max_or_zero(accounts, "user_id")), "user_id")
-    decided = req.drop("_taken", "_banned", "_first").persist()
+    decided = req.drop("_taken", "_banned", "_first").transform(cached)
     new_accounts = decided.where(F.col("outcome") == "accepted").select(
         "user_id", F.lit(None).cast("string").alias("name"), "username", "email", "password_hash", "bio",
         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"), F.lit(True).alias("active"),

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagweave.functions.caching import cached
+
 
 def user_vertices(accounts: DataFrame, limit: int = 0) -> DataFrame:
     """Active accounts that enter the graph; with ``limit`` > 0 only the smallest ids.
@@ -137,10 +139,11 @@ class InterestGraph:
     def from_folder(cls, spark: SparkSession, folder: str) -> "InterestGraph":
         """A stored graph: its vertices, edges and friendships as written, later additions included.
 
-        Stored edges carry the tag's text only, which then also serves as its id.
+        Where stored edges carry the tag's text only, it also serves as the tag's id.
         """
-        edges = spark.read.parquet(f"{folder}/interest_edges").select(
-            "user_id", F.col("tag").alias("tag_id"), "tag").distinct()
+        edges = spark.read.parquet(f"{folder}/interest_edges")
+        tag_id = "tag_id" if "tag_id" in edges.columns else "tag"
+        edges = edges.select("user_id", F.col(tag_id).alias("tag_id"), "tag").distinct()
         friends = spark.read.parquet(f"{folder}/friendships").select("src", "dst")
         return cls(spark.read.parquet(f"{folder}/user_vertices"), edges, _friends=friends)
 
@@ -156,8 +159,8 @@ class InterestGraph:
 
     def persist(self) -> "InterestGraph":
         """Cache edges and friendships when several reports reuse them."""
-        self.edges = self.edges.persist()
-        self._friends = self.friends.persist()
+        self.edges = cached(self.edges)
+        self._friends = cached(self.friends)
         return self
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagweave.functions.caching import cached
 from tagweave.operators.graph import InterestGraph, restrict, split_hot_keys, tag_arrays, top_k
 from tagweave.sources.storage import cut_lineage
 
@@ -354,7 +355,7 @@ def recommendation_bundle(g: InterestGraph, seeds: DataFrame | None = None, k: i
             F.array_sort(F.collect_list(F.struct("rank", *fields))).alias(name)
         )
 
-    counts = walk_counts(g, seeds).persist()
+    counts = walk_counts(g, seeds).transform(cached)
     parts = [
         ("friends", gather(friends_of_friends(g, seeds, k, counts), "friends",
                            ["candidate_id", "username", "email", "mutual_friends"])),

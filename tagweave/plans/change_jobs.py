@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagweave.functions.caching import cache_scope, cached
 from tagweave.operators import audit as A
 from tagweave.operators import cache as K
 from tagweave.operators import changes as C
@@ -21,6 +22,7 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@cache_scope()
 def add_photos_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Decide 'add_photo' requests; write the new photos table; return the outcomes."""
     out = out or run_dir(spark, "add_photos")
@@ -31,6 +33,7 @@ def add_photos_job(spark: SparkSession, tables_dir: str, out: str | None = None)
     return outcomes
 
 
+@cache_scope()
 def add_interests_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "add_interests")
     t = Tables(spark, tables_dir)
@@ -41,6 +44,7 @@ def add_interests_job(spark: SparkSession, tables_dir: str, out: str | None = No
     return outcomes
 
 
+@cache_scope()
 def update_interest_levels_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "interest_levels")
     t = Tables(spark, tables_dir)
@@ -50,6 +54,7 @@ def update_interest_levels_job(spark: SparkSession, tables_dir: str, out: str |
     return outcomes
 
 
+@cache_scope()
 def update_bios_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "bios")
     t = Tables(spark, tables_dir)
@@ -59,6 +64,7 @@ def update_bios_job(spark: SparkSession, tables_dir: str, out: str | None = None
     return outcomes
 
 
+@cache_scope()
 def update_bios_versioned_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "bios_versioned")
     t = Tables(spark, tables_dir)
@@ -68,6 +74,7 @@ def update_bios_versioned_job(spark: SparkSession, tables_dir: str, out: str | N
     return outcomes
 
 
+@cache_scope()
 def deactivate_users_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "deactivations")
     t = Tables(spark, tables_dir)
@@ -77,6 +84,7 @@ def deactivate_users_job(spark: SparkSession, tables_dir: str, out: str | None =
     return outcomes
 
 
+@cache_scope()
 def create_connections_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "connections")
     t = Tables(spark, tables_dir)
@@ -86,6 +94,7 @@ def create_connections_job(spark: SparkSession, tables_dir: str, out: str | None
     return outcomes
 
 
+@cache_scope()
 def add_tags_bulk_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Apply bulk tag requests to the interest graph; write edges and changed users."""
     out = out or run_dir(spark, "add_tags")
@@ -116,16 +125,16 @@ def apply_change_batch(
     """
     accounts, interests, categories = tables["accounts"], tables["account_interests"], tables["interest_categories"]
     deact_out, first_deact = C.deactivations(accounts, requests)
-    first_deact = first_deact.persist()
+    first_deact = cached(first_deact)
     state = C.AccountState(accounts, first_deact)
 
     photo_out, photos_added = C.add_photos(state, tables["photos"], requests)
     interest_out, interests_added = C.add_interests(state, interests, categories, requests)
-    interests_added = interests_added.persist()
+    interests_added = cached(interests_added)
     level_out, new_interests = C.update_interest_levels(interests, requests, interests_added)
     bio_out = C.set_bios(state, requests)
     versioned_out, _ = C.update_bios_versioned(accounts, requests)
-    versioned_out = versioned_out.persist()
+    versioned_out = cached(versioned_out)
     connect_out, new_connections = C.create_connections(accounts, tables["connections"], requests)
 
     if edges is None:
@@ -175,6 +184,7 @@ def apply_change_batch(
 CHANGE_TABLES = ["accounts", "interest_categories", "account_interests", "photos", "connections"]
 
 
+@cache_scope()
 def apply_change_batch_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Apply the change log; write outcomes and new snapshots under ``out``."""
     out = out or run_dir(spark, "change_batch")
@@ -186,6 +196,7 @@ def apply_change_batch_job(spark: SparkSession, tables_dir: str, out: str | None
     return outcomes
 
 
+@cache_scope()
 def refresh_after_changes(spark: SparkSession, tables: dict[str, DataFrame], requests: DataFrame,
                           stored: DataFrame, as_of, out: str, seeds: DataFrame | None = None) -> DataFrame:
     """Apply a change batch, drop stored results of changed users, refresh every seed.
@@ -229,6 +240,7 @@ def invalidate_store(stored: DataFrame, out: str, users: DataFrame | None = None
     return _write(dropped, f"{out}/dropped")
 
 
+@cache_scope()
 def register_users_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "registrations")
     t = Tables(spark, tables_dir)
@@ -238,12 +250,13 @@ def register_users_job(spark: SparkSession, tables_dir: str, out: str | None = N
     return outcomes
 
 
+@cache_scope()
 def link_signup_tags_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Graph edges for accepted sign-ups; also writes a vertex per accepted user."""
     out = out or run_dir(spark, "signup_tags")
     t = Tables(spark, tables_dir)
     decided, _ = C.register_users(t.accounts, t.signup_requests)
-    decided = decided.persist()
+    decided = cached(decided)
     links = _write(C.link_signup_tags(decided, t.interest_categories), f"{out}/interest_edges")
     _write(C.signup_vertices(decided, links), f"{out}/user_vertices")
     return links
@@ -271,6 +284,7 @@ def registration_batch(accounts: DataFrame, categories: DataFrame,
     return valid.unionByName(invalid), new_accounts, vertices, links
 
 
+@cache_scope()
 def registration_batch_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "registration_batch")
     t = Tables(spark, tables_dir)
@@ -282,6 +296,7 @@ def registration_batch_job(spark: SparkSession, tables_dir: str, out: str | None
     return _write(outcomes, f"{out}/outcomes")
 
 
+@cache_scope()
 def common_interests_after_updates(spark: SparkSession, tables_dir: str, k: int = 10,
                                    out: str | None = None) -> DataFrame:
     """Common-interest lists from a stored graph to which bulk tags and sign-ups were added.

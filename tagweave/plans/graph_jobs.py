@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagweave.functions.caching import cache_scope
 from tagweave.operators import cards as C
 from tagweave.operators import recommend as R
 from tagweave.operators.graph import (
@@ -218,6 +219,7 @@ def network_stats_approx_report(spark: SparkSession, tables_dir: str,
     return R.network_stats_approx(stored_or_built(spark, tables_dir, graph_dir), seeds)
 
 
+@cache_scope()
 def recommendation_bundle_job(spark: SparkSession, tables_dir: str, k: int = 10,
                               seeds: DataFrame | None = None, out: str | None = None,
                               graph_dir: str | None = None) -> DataFrame:

@@ -65,6 +65,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Tables of separate communities, each shaped like one of the tables above.
+COMMUNITY_TABLES = {"dense_accounts": "accounts", "dense_interests": "account_interests"}
+
 # Columns each table promises never to hold null.
 NOT_NULL: dict[str, list[str]] = {
     "roles": ["role_id", "name"],
@@ -123,7 +126,7 @@ def load_table(spark: SparkSession, root: str, name: str, validate: bool = True)
     any data is read.
     """
     path = table_path(root, name)
-    declared = SCHEMAS[name]
+    declared = SCHEMAS[COMMUNITY_TABLES.get(name, name)]
     if validate:
         check_schema(name, spark.read.parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)
@@ -144,7 +147,7 @@ class Tables:
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
+        if name.startswith("_") or COMMUNITY_TABLES.get(name, name) not in SCHEMAS:
             raise AttributeError(name)
         return self[name]
 
