@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 Step = Callable[[Any, dict], tuple[Any, dict]]
 
 
-def _ship_by_value(*functions: Callable) -> None:
+def ship_by_value(*functions: Callable) -> None:
     """Send the step code with the task, so executors need not have this package installed."""
     for name in {__name__, *(f.__module__ for f in functions)}:
         module = sys.modules.get(name)
@@ -47,7 +47,7 @@ def fold_by_key(
     """
     keys = [key] if isinstance(key, str) else list(key)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    _ship_by_value(start, step)
+    ship_by_value(start, step)
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -116,7 +116,7 @@ def stored_connection_log(spark: SparkSession, tables_dir: str, out: str | None
     return L.read_monthly_log(spark, out, SCHEMAS["connection_log"])
 
 
-def _monthly_connections(spark: SparkSession, tables_dir: str, stored: str | None) -> DataFrame:
+def monthly_connections(spark: SparkSession, tables_dir: str, stored: str | None) -> DataFrame:
     """The log stored by month under ``stored``; without one it is written first."""
     if stored is None:
         return stored_connection_log(spark, tables_dir)
@@ -126,11 +126,11 @@ def _monthly_connections(spark: SparkSession, tables_dir: str, stored: str | Non
 def scan_connection_range(spark: SparkSession, tables_dir: str, start: date | datetime | str = "2023-06-01",
                           end: date | datetime | str = "2024-06-30", event_type: str | None = None,
                           stored: str | None = None) -> DataFrame:
-    return L.scan_log_range(_monthly_connections(spark, tables_dir, stored), start, end, event_type)
+    return L.scan_log_range(monthly_connections(spark, tables_dir, stored), start, end, event_type)
 
 
 def monthly_connection_summary_report(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
-    return L.monthly_connection_summary(_monthly_connections(spark, tables_dir, stored))
+    return L.monthly_connection_summary(monthly_connections(spark, tables_dir, stored))
 
 
 def failed_connections_report(spark: SparkSession, tables_dir: str, since_year: int = 2023) -> DataFrame:

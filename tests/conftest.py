@@ -17,7 +17,7 @@ import duckdb
 import pytest
 
 from tagweave.session import local_session
-from tagweave.sources.tables import SCHEMAS
+from tagweave.sources.tables import COMMUNITY_TABLES, SCHEMAS
 
 # Python-side datetimes compared with Spark's must share Spark's UTC session zone.
 os.environ["TZ"] = "UTC"
@@ -51,7 +51,7 @@ def scratch(tmp_path):
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
+    for name in [*SCHEMAS, *COMMUNITY_TABLES]:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
@@ -90,3 +90,9 @@ def assert_same(got: list[tuple], expected: list[tuple], label: str = "") -> Non
             f"{label}: {len(got)} rows vs {len(expected)} expected; "
             f"unexpected {sorted(g - e, key=repr)[:3]}; missing {sorted(e - g, key=repr)[:3]}"
         )
+
+
+def rewrite_tables(spark, folder: str, contents: dict[str, list[tuple]]) -> None:
+    """Write small tables with their declared schemas into ``folder``, replacing those of the same name."""
+    for name, rows in contents.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
