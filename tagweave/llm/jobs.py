@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagweave.llm import (benchmark_overlap, html_text, line_dedup, near_duplicates, order_minhash, personal_data, tokenizer,
+from tagweave.llm import (benchmark_overlap, html_text, license_scan, line_dedup, near_duplicates, order_minhash, personal_data, tokenizer,
                           toxicity, url_rules, warc)
 from tagweave.sources.storage import run_dir, write_parquet
 
@@ -138,3 +138,20 @@ def toxic_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit(documents, _table(spark, tables_dir, "labels"))
     scored = documents.select("doc_id", toxicity.severity(F.col("text"), model).alias("s"))
     return scored.select("doc_id", "s.severity", "s.toxicity", (F.col("s.toxicity") >= toxicity.TOXIC).alias("toxic"))
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences in every document: the plain names among them counted and placed, and all labels found.
+
+    Columns ``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score``.
+    """
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    found = license_scan.with_licenses(documents, name="hits")
+    kept = found.withColumns({"base": F.filter("hits", lambda hit: hit["base"]), "kept": license_scan.outermost(F.col("hits"))})
+    starts, names = F.transform("base", lambda hit: hit["first"]), F.transform("base", lambda hit: hit["label"])
+    return kept.select(
+        "doc_id", F.col("hits_words").alias("n_words"), F.size("base").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(names)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(names, "kept.labels")), ",").alias("labels"),
+        license_scan.confidence(F.col("kept.rank")).alias("score"))
