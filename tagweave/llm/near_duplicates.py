@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,7 @@ PLANES = ["low0", "low1", "high0", "high1"]
 SIGNATURE = ", ".join(f"{p} long" for p in PLANES)
 MAP_WORDS = 16
 MAP = [f"map{i}" for i in range(MAP_WORDS)]
+MARKS, PART = 1 << 26, 1 << 15  # bits that mark wanted ids, in parts as large as Spark's bitmaps
 DRAWS = 4  # members drawn by other bands that a text is compared with at first
 
 
@@ -78,18 +80,35 @@ def band_keys(values: np.ndarray) -> np.ndarray:
     return keys.T.view(np.int64)
 
 
-def shingle_sets(documents: DataFrame, key: str, text: str, width: int) -> DataFrame:
-    """``(id, shingles)`` with the hashes of each text's distinct shingles, ascending."""
+def _mark(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(MARKS))
+
+
+def marked_ids(ids: DataFrame, key: str) -> Broadcast:
+    """A table of ``MARKS`` bits with one set for each id: a filter of fixed size that misses none of them."""
+    mark = _mark(key)
+    parts = ids.groupBy(F.floor(mark / PART).cast("int").alias("part")).agg(
+        F.bitmap_construct_agg((mark % PART).cast("long")).alias("bits")).toArrow()
+    table = np.zeros((MARKS // PART, PART // 8), dtype=np.uint8)
+    for part, bits in zip(parts.column("part").to_pylist(), parts.column("bits").to_pylist(), strict=True):
+        table[part] = np.frombuffer(bits, dtype=np.uint8)
+    return ids.sparkSession.sparkContext.broadcast(table.ravel())
+
+
+def shingle_sets(documents: DataFrame, key: str, text: str, width: int, marks: Broadcast) -> DataFrame:
+    """``(id, shingles)`` with the hashes of the distinct shingles, ascending, of the marked texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            places = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((marks.value[places >> 3] >> (places & 7) & 1).astype(bool)))
             for first, end, texts in groups(batch.column(1).to_pylist()):
                 hashes, ends = words_by_text(texts)
                 sets = [shingles(hashes[a:b], width).view(np.int64) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), _mark(key).alias("mark"))
     return rows.mapInArrow(run, "id long, shingles array<long>")
 
 
@@ -148,9 +167,13 @@ def plausible(pairs: DataFrame, classes: DataFrame, cut: float, percent: int) ->
 
 
 def confirm(pairs: DataFrame, documents: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
-    """The ``(a, b)`` pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias(key)).unionByName(pairs.select(F.col("b").alias(key))).distinct()
-    sets = shingle_sets(documents.select(key, text).join(wanted, key, "left_semi"), key, text, width)
+    """The ``(a, b)`` pairs whose full shingle sets are similar enough.
+
+    Texts outside the pairs are passed over where they are read; the few that share a mark
+    with a wanted one are shuffled in vain, and the joins drop them.
+    """
+    wanted = marked_ids(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
+    sets = shingle_sets(documents, key, text, width, wanted)
     sets = sets.groupBy("id").agg(F.min("shingles").alias("shingles"))  # both joins read this one shuffle
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
