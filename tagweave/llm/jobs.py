@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 from pathlib import Path
@@ -70,7 +71,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages").select(
         F.col("page_id").alias("record_id"), "url", F.coalesce(F.encode("html", "UTF-8"), F.lit(b"")).alias("payload"))
     folder = run_dir(spark, "archives")
-    uri = folder if ":/" in folder else f"file://{folder}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = re.sub("^file:/+", "file:///", store.makeQualified(path).toString())
     written = write_parquet(warc.write_archives(warc.mark_revisits(pages), f"{uri}/warc"), f"{folder}/manifest")
     chunks = warc.read_archives(written.repartition(max(1, written.count())), uri)
     return chunks.groupBy(F.col("record_id").alias("page_id")).agg(

@@ -17,8 +17,9 @@ near copies without expanding them into pairs; what remains is compared with all
 earlier classes.
 
 Lines of fewer than ``min_tokens`` distinct tokens and fewer than ``min_chars`` characters
-besides white space always stay: repeating "Yes." is not copying.  A null text stays null, and an empty one empty.  Repeated document ids are
-treated as copies of one document's lines.  All columns are kept.
+besides white space always stay: repeating "Yes." is not copying.  A null text stays null, and an empty one
+empty.  Documents without an id, or whose ids repeat, count as documents of their own that come after
+all others.  All columns are kept.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagweave.llm.rows import free_name, with_row_ids
 from tagweave.llm.wordhash import BASE, distinct, groups, mix, words
 from tagweave.sources.storage import run_dir, write_parquet
 
@@ -207,7 +209,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
 
 def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80,
                    min_tokens: int = 5, min_chars: int = 40) -> DataFrame:
-    """``(id, line)`` of every line that resembles an earlier one; lines count from 0."""
+    """``(id, line)`` of every line that resembles an earlier one; lines count from 0, and ids must be unique."""
     spark = documents.sparkSession
     folder = run_dir(spark, "line-dedup")
     ranks = spark.sparkContext.broadcast(rarity_ranks(documents, text))
@@ -249,10 +251,11 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
 
     ``removed`` names a column to add with the number of lines taken from each document.
     """
-    gone = repeated_lines(documents, key, text, percent, min_tokens, min_chars).distinct().groupBy("id").agg(
+    row_id = free_name(documents, "row_id")
+    rows, _ = with_row_ids(documents, key, row_id, unique=True)
+    gone = repeated_lines(rows, row_id, text, percent, min_tokens, min_chars).distinct().groupBy("id").agg(
         F.collect_list("line").alias("gone"))
-    joined = documents.select(F.struct("*").alias("d")).join(
-        gone, F.col(f"d.{key}").cast("long") == F.col("id"), "left")
+    joined = rows.select(F.struct("*").alias("d")).join(gone, F.col(f"d.{row_id}") == F.col("id"), "left")
     parts = F.split(F.col(f"d.{text}"), "\n", -1)
     stay = F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone"), lambda i: F.get(parts, i))
     cleaned = F.when(F.col("gone").isNull(), F.col(f"d.{text}")).otherwise(F.array_join(stay, "\n"))

@@ -32,9 +32,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.functions.ordering import serial_ids
-from tagweave.llm.components import connected_components
+from tagweave.llm.rows import with_row_ids
 from tagweave.llm.wordhash import BASE, groups, mix, shingles, words_by_text
+from tagweave.operators.components import connected_components
 from tagweave.sources.storage import run_dir, write_parquet
 
 MINIMA, BAND = 128, 4
@@ -182,23 +182,6 @@ def confirm(pairs: DataFrame, documents: DataFrame, key: str, text: str, width:
         common * 100 >= (F.size("sa") + F.size("sb") - common) * percent).select("a", "b")
 
 
-def with_row_ids(documents: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """Add ``row_id``: the key, or for rows without one a number above the largest key; and that key.
-
-    Rows without a key are written once, so that each keeps its number.
-    """
-    spark = documents.sparkSession
-    rows = documents.withColumn("row_id", F.col(key).cast("long"))
-    highest, unnamed = rows.agg(F.max("row_id"), F.count_if(F.col("row_id").isNull())).first()
-    highest = highest or 0
-    if not unnamed:
-        return rows, highest
-    rest = rows.where("row_id is null").withColumn("row_id", F.monotonically_increasing_id())
-    rest = write_parquet(rest, run_dir(spark, "rows-without-key")).withColumnRenamed("row_id", "written")
-    rest = serial_ids(rest, "written", F.lit(True), F.lit(highest), "row_id").drop("written")
-    return rows.where("row_id is not null").unionByName(rest), highest
-
-
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
                     percent: int = 80) -> DataFrame:
     """One row per document: ``key``, ``n_shingles``, ``component_id``, ``kept``.
@@ -208,7 +191,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     It is null where links reach no document with an id; the first of those is kept.
     """
     spark = documents.sparkSession
-    documents, highest = with_row_ids(documents.select(key, text), key)
+    documents, highest = with_row_ids(documents.select(key, text), key, "row_id")
     name, key = key, "row_id"
     folder = run_dir(spark, "near-duplicates")
     cut = percent / 100 - 4 * (0.25 * 0.75 * 1.35 / MINIMA) ** 0.5

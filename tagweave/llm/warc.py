@@ -37,6 +37,7 @@ ARCHIVE_BYTES = 256 << 20
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNKS = ("record_id long, record_type string, refers_to long, url string, chunk_no long, data binary, "
           "payload_bytes long, payload_digest string")
+NO_ID = "none"  # of records without an id, which are always stored in full
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -58,7 +59,7 @@ def record_head(row, block_bytes: int) -> bytes:
     revisit = not pd.isna(row.refers_to)
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:record:{row.record_id}>",
+        "WARC-Record-ID": f"<urn:record:{NO_ID if pd.isna(row.record_id) else row.record_id}>",
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Target-URI": url,
         "WARC-Payload-Digest": f"sha256:{row.digest}",
@@ -67,7 +68,7 @@ def record_head(row, block_bytes: int) -> bytes:
         "Content-Length": block_bytes,
     }
     if revisit:
-        fields |= {"WARC-Profile": IDENTICAL, "WARC-Refers-To": f"<urn:record:{int(row.refers_to)}>"}
+        fields |= {"WARC-Profile": IDENTICAL, "WARC-Refers-To": f"<urn:record:{row.refers_to}>"}
     return "".join(["WARC/1.1\r\n", *(f"{k}: {v}\r\n" for k, v in fields.items()), "\r\n"]).encode()
 
 
@@ -100,7 +101,8 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
         if out is not None:
             yield _finish(store, out, own, f"{root}/part-{task:06}-{part:04}.warc.gz", size)
 
-    return records.mapInPandas(write, "archive string, archive_bytes long")
+    ids = {c: F.col(c).cast("string") for c in ("record_id", "refers_to")}  # pandas would round large numbers beside nulls
+    return records.withColumns(ids).mapInPandas(write, "archive string, archive_bytes long")
 
 
 def _finish(store: fs.FileSystem, out: BinaryIO, own: str, name: str, size: int) -> pd.DataFrame:
@@ -149,7 +151,14 @@ class MemberStream:
 
 
 def _record_number(value: str | None) -> int | None:
-    return int(value.rpartition(":")[2].rstrip(">")) if value else None
+    number = value.rpartition(":")[2].rstrip(">") if value else NO_ID
+    return None if number == NO_ID else int(number)
+
+
+def _chunk_frame(rows: list[tuple]) -> pd.DataFrame:
+    names = [c.split()[0] for c in CHUNKS.split(", ")]
+    return pd.DataFrame({name: pd.array(values, dtype="Int64") if name in ("record_id", "refers_to") else list(values)
+                         for name, values in zip(names, zip(*rows, strict=True), strict=True)})
 
 
 def read_records(file: BinaryIO) -> Iterator[tuple]:
@@ -176,8 +185,6 @@ def read_records(file: BinaryIO) -> Iterator[tuple]:
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """The chunk table of ``archives (archive)``; ``folder`` names their store."""
-    names = [c.split()[0] for c in CHUNKS.split(", ")]
-
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, _ = fs.FileSystem.from_uri(folder)
         for frame in frames:
@@ -188,9 +195,9 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                         rows.append(row)
                         size += len(row[5])
                         if size >= 8 * CHUNK_BYTES:
-                            yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                            yield _chunk_frame(rows)
                             rows, size = [], 0
                 if rows:
-                    yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                    yield _chunk_frame(rows)
 
     return archives.select("archive").mapInPandas(read, CHUNKS)

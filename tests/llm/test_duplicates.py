@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import without_near_duplicates
-from tagweave.llm.components import connected_components
+from corpus_pipeline import without_near_duplicates, without_repeated_lines
+from tagweave.operators.components import connected_components
 from tagweave.llm.line_dedup import drop_repeated_lines
 from tagweave.llm.near_duplicates import MINIMA, bit_planes, minima, near_duplicates
 
@@ -130,3 +130,25 @@ def test_repeated_ids_do_not_fail(spark):
     rows = spark.createDataFrame([(1, "a b c d e f g", "x")] * 3, SCHEMA)
     assert near_duplicates(rows).where("kept").count() == 3
     assert drop_repeated_lines(rows).select(F.max("text")).first()[0] == "a b c d e f g"
+
+
+def test_lines_of_documents_that_share_an_id_or_have_none(spark):
+    draw = random.Random(4)
+    one, two, three = (" ".join(draw.choices([f"w{i}" for i in range(400)], k=20)) for _ in range(3))
+    rows = [(1, one), (7, f"{one}\n{two}"), (7, f"{two}\n{three}"), (None, f"{three}\nhi"), (None, one)]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, row_id string")
+    got = drop_repeated_lines(docs)
+    assert got.columns == docs.columns
+    lines = Counter(line for r in got.collect() for line in r.text.split("\n") if line)
+    assert lines == Counter([one, two, three, "hi"])
+
+
+def test_pipeline_stages_with_clashing_columns_and_repeated_rows(spark):
+    draw = random.Random(6)
+    one, two = ("\n\n".join(" ".join(draw.choices([f"w{i}" for i in range(400)], k=20)) for _ in range(2)) for _ in range(2))
+    schema = "doc_id long, text string, n_chars long, row_id string, removed_lines string"
+    docs = spark.createDataFrame([(i, t, len(t), "a", "b") for i, t in ((1, one), (2, one), (3, two), (3, two))], schema)
+    cleaned = without_repeated_lines(spark, docs, "")
+    assert cleaned.columns == docs.columns and Counter(r.text for r in cleaned.collect()) == Counter([one, two])
+    kept = without_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3]

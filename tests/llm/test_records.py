@@ -131,3 +131,13 @@ def test_severity_on_held_out_documents(spark, labelled):
 def test_labels_of_one_kind_cannot_be_fitted(labelled):
     with pytest.raises(ValueError, match="toxic and harmless"):
         toxicity.fit(labelled.drop("toxic"), labelled.where("toxic = 0").select("doc_id", "toxic"))
+
+
+def test_archives_keep_large_and_missing_ids(spark, tmp_path):
+    text = b"x" * 200
+    rows = [(2**53 + 1, "u", text), (2**53 + 3, "u", text), (None, "u", text), (None, "u", b"")]
+    records = warc.mark_revisits(spark.createDataFrame(rows, "record_id long, url string, payload binary"))
+    archives = spark.createDataFrame(warc.write_archives(records, f"file://{tmp_path}/warc").toPandas())
+    got = {(r.record_id, r.record_type, r.refers_to, r.payload_bytes) for r in warc.read_archives(archives, f"file://{tmp_path}").collect()}
+    assert got == {(2**53 + 1, "response", None, 200), (2**53 + 3, "revisit", 2**53 + 1, 200), (None, "response", None, 200),
+                   (None, "response", None, 0)}
