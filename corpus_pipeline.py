@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagweave.llm import benchmark_overlap, line_dedup, near_duplicates, tokenizer, toxicity
 from tagweave.llm.jobs import rank_file, send_package
+from tagweave.llm.rows import free_name, with_row_ids
 from tagweave.sources.storage import run_dir, write_parquet
 
 
@@ -27,16 +28,18 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
     Documents of which nothing remains go.
     """
-    cleaned = line_dedup.drop_repeated_lines(docs, removed="removed_lines")
-    cleaned = cleaned.where("removed_lines = 0 or trim(text) <> ''").drop("removed_lines")
+    removed = free_name(docs, "removed_lines")
+    cleaned = line_dedup.drop_repeated_lines(docs, removed=removed)
+    cleaned = cleaned.where((F.col(removed) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop(removed)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, with or without a ``doc_id``."""
-    rows, _ = near_duplicates.with_row_ids(docs, "doc_id")
-    kept = near_duplicates.near_duplicates(rows, "row_id").where("kept").select("row_id").distinct()
-    return rows.join(kept, "row_id", "left_semi").drop("row_id")
+    """Keeps one document of each group of near duplicates, whether its ``doc_id`` is missing, repeated or its own."""
+    row_id = free_name(docs, "row_id")
+    rows, _ = with_row_ids(docs, "doc_id", row_id, unique=True)
+    kept = near_duplicates.near_duplicates(rows, row_id).where("kept").select(row_id)
+    return rows.join(kept, row_id, "left_semi").drop(row_id)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
