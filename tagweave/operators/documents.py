@@ -112,3 +112,18 @@ def failed_connections(log: DataFrame, since_year: int = 2023) -> DataFrame:
     return log.where((F.col("event_type") == "FALLIDA") & (F.col("ts") >= ntz_lit(datetime(since_year, 1, 1)))).agg(
         F.count(F.lit(1)).alias("failures")
     )
+
+
+def document_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(_id, change, fields)`` of the documents in ``new`` that ``old`` lacks or holds differently.
+
+    ``fields`` lists the top-level fields that differ, in alphabetical order, and is null for
+    added documents.  The time of migration is not compared.
+    """
+    fields = sorted(c for c in new.columns if c not in ("_id", "migrated_at"))
+    pairs = new.alias("n").join(old.alias("o"), F.col("n._id") == F.col("o._id"), "left")
+    differ = [F.when(~F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")), F.lit(c)) for c in fields]
+    added = F.col("o._id").isNull()
+    return pairs.select(
+        F.col("n._id").alias("_id"), F.when(added, "added").otherwise("replaced").alias("change"),
+        F.when(~added, F.array_compact(F.array(*differ))).alias("fields")).where("fields is null or size(fields) > 0")

@@ -113,6 +113,24 @@ def derive_friendships(edges: DataFrame, min_shared: int = 2, key: str = "tag_id
     return pairs.select(F.inline(both), "shared_count")
 
 
+def friendships_of(edges: DataFrame, users: DataFrame, min_shared: int = 2, key: str = "tag") -> DataFrame:
+    """``(user_id_1, user_id_2, shared_tags)``: the friendships that have at least one end in ``users``.
+
+    Works like :func:`derive_friendships`, starting from the tags of ``users`` only; the
+    smaller id comes first and the shared tags are sorted.
+    """
+    arrays = tag_arrays(edges, key).where(F.size("tags") >= min_shared)
+    keyed = arrays.select("user_id", "tags", F.explode(combinations_expr("tags", min_shared)).alias("combo"))
+    a, b = split_hot_keys(keyed.join(users.select("user_id").distinct(), "user_id", "left_semi"), "combo", keyed, "combo")
+    a, b = a.alias("a"), b.alias("b")
+    shared = F.array_intersect(F.col("a.tags"), F.col("b.tags"))
+    pairs = a.join(b, (F.col("a.combo") == F.col("b.combo")) & (F.col("a._bucket") == F.col("b._bucket"))).where(
+        (F.col("a.user_id") != F.col("b.user_id")) & (F.slice(shared, 1, min_shared) == F.col("a.combo")))
+    return pairs.select(
+        F.least("a.user_id", "b.user_id").alias("user_id_1"), F.greatest("a.user_id", "b.user_id").alias("user_id_2"),
+        shared.alias("shared_tags")).dropDuplicates(["user_id_1", "user_id_2"])
+
+
 def friend_pair_count(friends: DataFrame) -> DataFrame:
     """Number of unordered friend pairs, as a one-row frame."""
     return friends.where(F.col("src") < F.col("dst")).agg(F.count(F.lit(1)).alias("friend_pairs"))

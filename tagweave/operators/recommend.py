@@ -288,20 +288,48 @@ def suggested_tags(g: InterestGraph, seeds: DataFrame | None = None, k: int = 15
     )
 
 
+# Ids to a bitmap, and the walks through a friend above which uniting its bitmap is cheaper.
+BITMAP_IDS, WALKS_PER_BITMAP = 1 << 15, 32
+
+
+def bitmaps_pay(friends: DataFrame) -> bool:
+    """Whether the friends of friends fill bitmaps well enough: few bitmaps stand for many walks.
+
+    One small aggregate over the friendships.  Ids of a large, loose network are too scattered.
+    """
+    filled = friends.groupBy("src", F.floor(F.col("dst") / BITMAP_IDS).alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    users = filled.groupBy("src").agg(F.sum("n").alias("friends"), F.count(F.lit(1)).alias("maps"))
+    walks, maps = users.agg(F.sum(F.col("friends") * F.col("friends")), F.sum(F.col("friends") * F.col("maps"))).first()
+    return bool(maps) and walks >= WALKS_PER_BITMAP * maps
+
+
+def reach_by_bitmaps(friends: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+    """``(user_id, reach)``: distinct users two friend steps away, by uniting the friends' own friend bitmaps."""
+    maps = friends.groupBy(F.col("src").alias("friend"), F.floor(F.col("dst") / BITMAP_IDS).alias("part")).agg(
+        F.bitmap_construct_agg(F.pmod("dst", F.lit(BITMAP_IDS))).alias("bits"))
+    united = restrict(friends, seeds, "src").join(maps, F.col("dst") == F.col("friend")).groupBy(
+        F.col("src").alias("user_id"), "part").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("n"))
+    return united.groupBy("user_id").agg((F.sum("n") - 1).alias("reach"))  # every friend also lists the user
+
+
 def network_stats(g: InterestGraph, seeds: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Friends, tags and distinct two-hop reach per seed vertex.
 
     Each statistic is aggregated on its own and then left-joined to the seed
     vertices, so the three never multiply each other.  Reach is the number of
-    distinct two-step walk ends (``counts``, from :func:`walk_counts`).
+    distinct two-step walk ends, from ``counts`` (:func:`walk_counts`) where they are at hand.
+    Otherwise it comes from bitmaps in a tightly knit network and from walks in a loose one.
     """
     who = restrict(g.vertices.select("user_id"), seeds)
     friends = restrict(_directed(g.friends), seeds, "src").groupBy(F.col("src").alias("user_id")).agg(
         F.count(F.lit(1)).alias("friend_count")
     )
     tags = restrict(g.edges, seeds).groupBy("user_id").agg(F.count(F.lit(1)).alias("interest_count"))
-    counts = walk_counts(g, seeds) if counts is None else counts
-    reach = counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("reach"))
+    if counts is None and bitmaps_pay(_directed(g.friends)):
+        reach = reach_by_bitmaps(_directed(g.friends), seeds)
+    else:
+        counts = walk_counts(g, seeds) if counts is None else counts
+        reach = counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("reach"))
     return _stats_frame(who, friends, tags, reach)
 
 

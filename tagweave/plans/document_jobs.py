@@ -5,11 +5,16 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tagweave.functions.caching import cache_scope, cached
 from tagweave.operators import documents as D
+from tagweave.operators import packages as P
+from tagweave.operators.changes import register_users
+from tagweave.plans.change_jobs import CHANGE_TABLES, apply_change_batch
 from tagweave.sources import collections as S
 from tagweave.sources import logs as L
-from tagweave.sources.storage import run_dir
+from tagweave.sources.storage import run_dir, write_parquet
 from tagweave.sources.tables import SCHEMAS, Tables
 
 DEFAULT_AS_OF = datetime(2025, 1, 1)
@@ -140,3 +145,53 @@ def failed_connections_report(spark: SparkSession, tables_dir: str, since_year:
 def partition_report(spark: SparkSession, tables_dir: str, first_month: str = "2023-01",
                      last_month: str = "2024-12") -> DataFrame:
     return L.partition_report(Tables(spark, tables_dir).activity_log, first_month, last_month)
+
+
+PERSONAL_TABLES = ["accounts", "account_interests", "photos", "connections", "activity_log", "connection_log",
+                   "auth_attempts", "profile_changes", "change_requests"]
+
+
+def export_personal_data(spark: SparkSession, tables_dir: str, users: DataFrame | None = None,
+                         out: str | None = None) -> DataFrame:
+    """Write the package of every account, or of ``users``, and report its rows per table.
+
+    Packages are stored in order of account and table, so the rows of one account lie together and
+    a filter on ``user_id`` reads only its files.  The package of a very busy account runs over
+    several files instead of passing through one task.
+    """
+    out = out or run_dir(spark, "personal_data")
+    t = Tables(spark, tables_dir)
+    rows = P.personal_rows({name: t[name] for name in PERSONAL_TABLES}, users)
+    packages = write_parquet(rows.repartitionByRange("user_id", "table_name", F.xxhash64("row")).sortWithinPartitions(
+        "user_id", "table_name"), f"{out}/packages")
+    return packages.groupBy("user_id", "table_name").agg(F.count(F.lit(1)).alias("rows"))
+
+
+@cache_scope()
+def update_documents(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF, stored: str | None = None,
+                     out: str | None = None) -> DataFrame:
+    """Apply the change log and the sign-ups, and replace the account documents that differ.
+
+    ``stored`` is the collection as last migrated; without it, it is first made from the
+    tables.  Only accounts that a request names and new accounts can differ, so only their
+    documents are built and compared.  Returns ``_id, change, fields``; the updated collection
+    goes to ``out/usuarios``, unchanged documents with it as they were.
+    """
+    out = out or run_dir(spark, "updated_documents")
+    t = Tables(spark, tables_dir)
+    if stored is None:
+        before = D.user_documents(t.roles, t.accounts, t.interest_categories, t.account_interests, t.photos, as_of)
+        old = write_parquet(before, f"{out}/earlier")
+    else:
+        old = spark.read.parquet(stored)
+    _, tables, _ = apply_change_batch({name: t[name] for name in CHANGE_TABLES}, t.change_requests)
+    registered, accounts = register_users(tables["accounts"], t.signup_requests)
+    touched = cached(t.change_requests.select("user_id").unionByName(registered.select("user_id")).distinct())
+    state = {"accounts": accounts, "account_interests": tables["account_interests"], "photos": tables["photos"]}
+    state = {name: write_parquet(df, f"{out}/tables/{name}") for name, df in state.items()}
+    accounts, interests, photos = (df.join(touched, "user_id", "left_semi") for df in state.values())
+    new = D.user_documents(t.roles, accounts, t.interest_categories, interests, photos, as_of)
+    changes = D.document_changes(old, new)
+    replaced = write_parquet(new.join(changes, "_id").select(*[F.col(c) for c in new.columns], "change", "fields"), f"{out}/replaced")
+    write_parquet(old.join(replaced, "_id", "left_anti").unionByName(replaced.drop("change", "fields")), f"{out}/{USERS}")
+    return replaced.select("_id", "change", "fields")

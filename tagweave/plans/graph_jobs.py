@@ -211,7 +211,7 @@ def collaborative_tags_report(spark: SparkSession, tables_dir: str, k: int = 10,
 
 def network_stats_report(spark: SparkSession, tables_dir: str, seeds: DataFrame | None = None,
                          graph_dir: str | None = None) -> DataFrame:
-    return R.network_stats(stored_or_built(spark, tables_dir, graph_dir), seeds)
+    return R.network_stats(stored_or_built(spark, tables_dir, graph_dir).persist(), seeds)
 
 
 def network_stats_approx_report(spark: SparkSession, tables_dir: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 
 import duckdb
@@ -238,3 +239,20 @@ def test_graph_results_do_not_depend_on_hot_key_splitting(spark, scale):
         assert_same(spark_rows(R.suggested_tags(g)), normalise(brute_suggested(folder)), f"brute at {scale}")
     finally:
         spark.conf.unset("tagweave.hot_key_rows")
+
+
+def test_reach_by_bitmaps_equals_reach_by_walks(spark):
+    rng = random.Random(8)
+    # Ids on both sides of the first bitmaps' bounds; user 5 is a friend of nearly everybody.
+    ids = [5, *rng.sample(range(32_700, 32_840), 30), *rng.sample(range(65_500, 65_600), 10)]
+    pairs = {tuple(sorted(rng.sample(ids, 2))) for _ in range(60)} | {(5, u) for u in ids[1:30]}
+    friends = spark.createDataFrame([p for a, b in pairs for p in ((a, b), (b, a))], "src long, dst long")
+    around = {u: {b if a == u else a for a, b in pairs if u in (a, b)} for u in ids}
+    expected = {u: len(set().union(*(around[f] for f in found)) - {u}) for u, found in around.items() if found}
+    assert dict(R.reach_by_bitmaps(friends).collect()) == expected
+    seeds = spark.createDataFrame([(5,), (ids[1],)], "user_id long")
+    assert dict(R.reach_by_bitmaps(friends, seeds).collect()) == {u: expected[u] for u in (5, ids[1])}
+    far = spark.createDataFrame([(u * 100_000, v * 100_000) for u, v in ((1, 2), (2, 1), (2, 3), (3, 2))], "src long, dst long")
+    assert R.bitmaps_pay(far) is False and R.bitmaps_pay(far.limit(0)) is False
+    tight = [(a, b) for a in range(80) for b in range(80) if a != b]
+    assert R.bitmaps_pay(spark.createDataFrame(tight, "src long, dst long")) is True
