@@ -15,23 +15,27 @@ A block never resets the counter.  Times travel as microseconds since the epoch,
 so the arithmetic does not depend on the session time zone.
 
 ``replay`` decides a stored history with an ordered fold per email.
-``LockoutStream`` decides a stream exactly as the replay would on the attempts
+``run_lockout_stream`` decides a stream exactly as the replay would on the attempts
 that are not late, whatever the micro-batch boundaries and restarts.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor
 
-from tagweave.functions.fold import fold_by_key
+from tagweave.functions.fold import fold_by_key, ship_by_value
 from tagweave.functions.ordering import prior_count, prior_max
 from tagweave.functions.timeutil import utc_lit
-from tagweave.sources.storage import path_exists
+from tagweave.sources.storage import write_parquet, written_once
 
 SECOND = 1_000_000
 
@@ -183,166 +187,136 @@ def lockout_status(decisions: DataFrame, as_of, rules: Rules = Rules()) -> DataF
 
 # ------------------------------------------------------------------------ streaming
 
-STATE = T.StructType([
-    T.StructField("email", T.StringType()), T.StructField("_count", T.IntegerType()),
-    T.StructField("_counter_us", T.LongType()), T.StructField("_blocked_us", T.LongType()),
+ATTEMPT = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("email", T.StringType()), T.StructField("password_ok", T.BooleanType()),
 ])
-PENDING = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("email", T.StringType()),
-    T.StructField("password_ok", T.BooleanType()), T.StructField("ts_us", T.LongType()),
-])
-META = T.StructType([T.StructField("max_ts_us", T.LongType())])
-
+HELD = "seq long, ts_us long, password_ok boolean, _active boolean"
+CARRIED = "_count int, _counter_us long, _blocked_us long"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-class LockoutStream:
-    """Exactly-once streaming lockout decisions with a lateness bound.
 
-    An attempt is late when its time is more than ``delay_s`` before the largest
-    time among attempts with a smaller seq; late attempts are dropped.  Attempts
-    are held until no later-arriving, non-late attempt can precede them, that is
-    until their time is at most (largest time seen − delay), then decided in
-    (ts, seq) order with the carried state.
+def drop_late(batch: DataFrame, batch_id: int, root: str, delay_s: int) -> None:
+    """Write the attempts of a micro-batch that are not late to ``root/on_time``.
 
-    Each micro-batch writes its decisions and its whole carried state (per-email
-    timers, held attempts, largest time) into folders named by the batch id, with
-    ``overwrite``.  A batch that is re-run after a failure rewrites the same
-    folders, so output is neither lost nor duplicated.  ``drain`` decides what is
-    still held once the input has ended.
+    An attempt is late when its time is more than ``delay_s`` before the largest time among
+    attempts with a smaller seq.  All that one batch needs of the earlier ones is that largest
+    time, kept in ``root/latest``.  A batch that is run again writes nothing twice.
     """
+    spark = batch.sparkSession
+    latest = None
+    if batch_id:
+        latest = spark.read.parquet(f"{root}/latest").where(F.col("batch") < batch_id).agg(F.max("ts_us")).first()[0]
+    timed = batch.withColumn("ts_us", F.unix_micros("ts"))
+    seen = prior_max(timed, "seq", "ts_us", "_before").withColumn("_seen", F.greatest("_before", F.lit(latest).cast("long")))
+    kept = seen.where(F.col("_seen").isNull() | (F.col("ts_us") >= F.col("_seen") - delay_s * SECOND))
+    written_once(spark, f"{root}/on_time/batch={batch_id}", lambda: kept.select(*ATTEMPT.names))
+    written_once(spark, f"{root}/latest/batch={batch_id}", lambda: timed.agg(F.max("ts_us").alias("ts_us")))
+
+
+class LockoutDecider(StatefulProcessor):
+    """Decides the attempts of each email in time order, in Spark's keyed state.
+
+    The state of an email is its counter and block, and the attempts that an attempt still to
+    arrive could precede.  The watermark tells when none can; a timer then has them decided.
+    """
+
+    def __init__(self, rules: Rules):
+        self.start, self.step = make_step(rules)
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.held = handle.getListState("held", HELD)
+        self.carried = handle.getValueState("carried", CARRIED)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        arrived = [(int(r.seq), int(r.ts_us), bool(r.password_ok), None if pd.isna(r.active) else bool(r.active))
+                   for frame in rows for r in frame.itertuples()]
+        return self._decide(key[0], arrived, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        return self._decide(key[0], [], timerValues.getCurrentWatermarkInMs())
+
+    def close(self) -> None:
+        pass
 
-    def __init__(self, spark: SparkSession, accounts: DataFrame, root: str, delay_s: int = 3_600,
-                 rules: Rules = Rules()):
-        self.spark = spark
-        self.accounts = accounts
-        self.root = root.rstrip("/")
-        self.delay_us = delay_s * SECOND
-        self.rules = rules
-
-    # -- storage of carried state
-    def _state_dir(self, batch_id: int) -> str:
-        return f"{self.root}/state/batch={batch_id}"
-
-    def _load(self, batch_id: int) -> tuple[DataFrame, DataFrame, int | None]:
-        path = self._state_dir(batch_id)
-        if batch_id < 0 or not path_exists(self.spark, f"{path}/meta"):
-            return self.spark.createDataFrame([], STATE), self.spark.createDataFrame([], PENDING), None
-        emails = self.spark.read.schema(STATE).parquet(f"{path}/emails")
-        pending = self.spark.read.schema(PENDING).parquet(f"{path}/pending")
-        meta = self.spark.read.schema(META).parquet(f"{path}/meta").first()
-        return emails, pending, (meta["max_ts_us"] if meta else None)
-
-    def _decide(self, emails: DataFrame, ready: DataFrame) -> DataFrame:
-        start, step = make_step(self.rules)
-        rows = _prepare(ready.withColumn("ts", F.timestamp_micros("ts_us")).drop("ts_us"), self.accounts).join(
-            emails, "email", "left"
-        )
-        return fold_by_key(rows, "email", ["ts_us", "seq"], start, step, DECISION_US).persist()
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        emails, pending, max_prev = self._load(batch_id - 1)
-        arrived = batch.select("seq", "email", "password_ok", F.unix_micros("ts").alias("ts_us"))
-        # Largest time among attempts with a smaller seq: the carried maximum and a
-        # running maximum within the batch, computed per range of seq.
-        arrived = prior_max(arrived, "seq", "ts_us", "_before")
-        arrived = arrived.withColumn("_seen", F.greatest("_before", F.lit(max_prev))).drop("_before").persist()
-        kept = arrived.where(F.col("_seen").isNull() | (F.col("ts_us") >= F.col("_seen") - F.lit(self.delay_us)))
-        top = arrived.agg(F.max("ts_us")).first()[0]
-        max_now = max(v for v in (max_prev, top) if v is not None) if (max_prev is not None or top is not None) else None
-        held = pending.unionByName(kept.drop("_seen"))
-        mark = (max_now - self.delay_us) if max_now is not None else None
-        self._commit(batch_id, emails, held, mark, max_now)
-        arrived.unpersist()
-
-    def last_batch(self) -> int:
-        """Id of the newest batch whose state was written, or -1."""
-        if not path_exists(self.spark, f"{self.root}/batches"):
-            return -1
-        top = self.spark.read.parquet(f"{self.root}/batches").agg(F.max("batch")).first()[0]
-        return -1 if top is None else int(top)
-
-    def drain(self) -> None:
-        """Decide every attempt still held after the input has ended.
-
-        The flush is no batch and changes no carried state: it lies apart, under the
-        batch it follows, and counts only while that batch is the newest.  If the
-        stream later resumes, the held attempts are decided again with the new ones.
-        """
-        last = self.last_batch()
-        emails, pending, _ = self._load(last)
-        decided = self._decide(emails, pending)
-        decided.write.mode("overwrite").parquet(self._flush_dir(last))
-        decided.unpersist()
-
-    def _flush_dir(self, batch_id: int) -> str:
-        return f"{self.root}/flush/after={batch_id}"
-
-    def _commit(self, batch_id: int, emails: DataFrame, held: DataFrame, mark: int | None,
-                max_now: int | None) -> None:
-        if mark is None:
-            ready_cond = F.lit(False)
+    def _decide(self, email: str, arrived: list[tuple], watermark_ms: int) -> Iterator[pd.DataFrame]:
+        held = [tuple(row) for row in self.held.get()] if self.held.exists() else []
+        attempts = sorted(held + arrived, key=lambda row: (row[1], row[0]))
+        mark = watermark_ms * 1_000
+        ready = [row for row in attempts if row[1] <= mark]
+        state = tuple(self.carried.get()) if self.carried.exists() else (0, None, None)
+        decided = []
+        for seq, ts_us, password_ok, active in ready:
+            state, row = self.step(state, {"seq": seq, "ts_us": ts_us, "email": email, "password_ok": password_ok,
+                                           "_active": active})
+            decided.append(row)
+        waiting = attempts[len(ready):]
+        deadline = max(state[1] or 0, state[2] or 0)
+        if deadline > mark:
+            self.carried.update(state)
         else:
-            ready_cond = F.col("ts_us") <= F.lit(mark)
-        held = held.persist()
-        ready = held.where(ready_cond)
-        waiting = held.where(~ready_cond)
-        decided = self._decide(emails, ready)
-        decided.write.mode("overwrite").parquet(f"{self.root}/decisions/batch={batch_id}")
-        # Carry forward the last state of each email; drop timers no future attempt can see.
-        last = decided.groupBy("email").agg(
-            F.max_by(F.struct("failure_count", "counter_us", "blocked_us"), F.struct("ts_us", "seq")).alias("s")
-        ).select("email", F.col("s.failure_count").alias("_count"), F.col("s.counter_us").alias("_counter_us"),
-                 F.col("s.blocked_us").alias("_blocked_us"))
-        carried = emails.join(last.select("email"), "email", "left_anti").unionByName(last)
-        if mark is not None:
-            carried = carried.select(
-                "email",
-                F.when(F.col("_counter_us") > mark, F.col("_count")).otherwise(F.lit(0)).alias("_count"),
-                F.when(F.col("_counter_us") > mark, F.col("_counter_us")).alias("_counter_us"),
-                F.when(F.col("_blocked_us") > mark, F.col("_blocked_us")).alias("_blocked_us"),
-            )
-        carried = carried.where(F.col("_counter_us").isNotNull() | F.col("_blocked_us").isNotNull())
-        path = self._state_dir(batch_id)
-        carried.write.mode("overwrite").parquet(f"{path}/emails")
-        waiting.write.mode("overwrite").parquet(f"{path}/pending")
-        meta = self.spark.createDataFrame([(max_now,)], META)
-        meta.write.mode("overwrite").parquet(f"{path}/meta")
-        meta.write.mode("overwrite").parquet(f"{self.root}/batches/batch={batch_id}")
-        held.unpersist()
-        decided.unpersist()
-
-    def decisions(self) -> DataFrame:
-        """All decisions written so far, in the replay's columns."""
-        last = self.last_batch()
-        found = self.spark.createDataFrame([], DECISION_US)
-        if last >= 0:
-            found = self.spark.read.schema(DECISION_US).parquet(f"{self.root}/decisions").select(*DECISION_US.names)
-        if path_exists(self.spark, self._flush_dir(last)):
-            found = found.unionByName(self.spark.read.schema(DECISION_US).parquet(self._flush_dir(last)))
-        return _finish(found)
+            self.carried.clear()  # what has run out by now counts for no later attempt
+        if waiting:
+            self.held.put(waiting)
+        else:
+            self.held.clear()
+        if waiting or deadline > mark:
+            self.handle.registerTimer(-(-(waiting[0][1] if waiting else deadline) // 1_000))
+        yield pd.DataFrame(decided, columns=DECISION_US.names).astype({"counter_us": "Int64", "blocked_us": "Int64"})
+
+
+@contextmanager
+def _keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Use the state store that keyed processors need."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def _decide_held(spark: SparkSession, checkpoint: str, rules: Rules) -> DataFrame:
+    """Decisions on the attempts still held in the stream's state, as if none followed; the state stays."""
+
+    def read(name: str) -> DataFrame:
+        return spark.read.format("statestore").option("stateVarName", name).load(checkpoint)
+
+    held = read("held").select(F.col("key.email").alias("email"), "list_element.*")
+    carried = read("carried").select(F.col("key.email").alias("email"), "value.*")
+    start, step = make_step(rules)
+    return fold_by_key(held.join(carried, "email", "left"), "email", ["ts_us", "seq"], start, step, DECISION_US)
 
 
 def run_lockout_stream(spark: SparkSession, source_dir: str, accounts: DataFrame, root: str,
                        delay_s: int = 3_600, rules: Rules = Rules(), files_per_batch: int = 1,
                        drain: bool = True) -> DataFrame:
-    """Consume the attempt files under ``source_dir`` (in seq order) and return all decisions.
+    """Decide the attempt files under ``source_dir`` (in seq order) and return the table of all decisions.
 
-    The query runs with an available-now trigger and its checkpoint under
-    ``root``; calling it again after a stop resumes where it left off.  With
-    ``drain`` the attempts still held at the end are decided too.
+    Two streams run in turn over what is there, each with its checkpoint under ``root``: the
+    first drops late attempts, the second decides the others per email.  Calling this again
+    after a stop, with or without new files, goes on where they left off.  With ``drain``
+    the attempts still held at the end are decided as if none followed; their state is kept, so
+    that they are decided again, together with later input, by the next call.
     """
-    schema = T.StructType([
-        T.StructField("seq", T.LongType()), T.StructField("ts", T.TimestampType()),
-        T.StructField("email", T.StringType()), T.StructField("password_ok", T.BooleanType()),
-    ])
-    job = LockoutStream(spark, accounts, root, delay_s, rules)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    query = (
-        stream.writeStream.foreachBatch(job.process)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if drain:
-        job.drain()
-    return job.decisions()
+    stream = spark.readStream.schema(ATTEMPT).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    stream.writeStream.foreachBatch(lambda batch, batch_id: drop_late(batch, batch_id, root, delay_s)).option(
+        "checkpointLocation", f"{root}/checkpoints/on_time").trigger(availableNow=True).start().awaitTermination()
+
+    # All attempts there are go into one batch, so none of them is behind the watermark of another.
+    on_time = spark.readStream.schema(ATTEMPT).parquet(f"{root}/on_time/*")
+    known = accounts.select("email", "active")
+    prepared = on_time.withWatermark("ts", f"{delay_s * 1_000 + 1} milliseconds").join(known, "email", "left").select(
+        "email", "seq", "ts", F.unix_micros("ts").alias("ts_us"), "password_ok", "active")
+    ship_by_value(make_step)
+    checkpoint = f"{root}/checkpoints/decisions"
+    with _keyed_state(spark):
+        prepared.groupBy("email").transformWithStateInPandas(
+            LockoutDecider(rules), DECISION_US, "Append", "EventTime").writeStream.format("parquet").option(
+            "checkpointLocation", checkpoint).trigger(availableNow=True).start(f"{root}/decided").awaitTermination()
+        decisions = spark.read.schema(DECISION_US).parquet(f"{root}/decided")
+        if drain:
+            decisions = decisions.unionByName(_decide_held(spark, checkpoint, rules))
+        return write_parquet(_finish(decisions), f"{root}/decisions")
