@@ -242,11 +242,11 @@ class LockoutDecider(StatefulProcessor):
         pass
 
     def _decide(self, email: str, arrived: list[tuple], watermark_ms: int) -> Iterator[pd.DataFrame]:
-        held = [tuple(row) for row in self.held.get()] if self.held.exists() else []
+        held, carried = [tuple(row) for row in self.held.get()], self.carried.get()
         attempts = sorted(held + arrived, key=lambda row: (row[1], row[0]))
         mark = watermark_ms * 1_000
         ready = [row for row in attempts if row[1] <= mark]
-        state = tuple(self.carried.get()) if self.carried.exists() else (0, None, None)
+        state = tuple(carried) if carried else (0, None, None)
         decided = []
         for seq, ts_us, password_ok, active in ready:
             state, row = self.step(state, {"seq": seq, "ts_us": ts_us, "email": email, "password_ok": password_ok,
@@ -255,16 +255,18 @@ class LockoutDecider(StatefulProcessor):
         waiting = attempts[len(ready):]
         deadline = max(state[1] or 0, state[2] or 0)
         if deadline > mark:
-            self.carried.update(state)
-        else:
+            if decided:
+                self.carried.update(state)
+        elif carried:
             self.carried.clear()  # what has run out by now counts for no later attempt
         if waiting:
             self.held.put(waiting)
-        else:
+        elif held:
             self.held.clear()
         if waiting or deadline > mark:
             self.handle.registerTimer(-(-(waiting[0][1] if waiting else deadline) // 1_000))
-        yield pd.DataFrame(decided, columns=DECISION_US.names).astype({"counter_us": "Int64", "blocked_us": "Int64"})
+        if decided:
+            yield pd.DataFrame(decided, columns=DECISION_US.names).astype({"counter_us": "Int64", "blocked_us": "Int64"})
 
 
 @contextmanager
