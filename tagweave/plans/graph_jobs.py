@@ -23,7 +23,7 @@ from tagweave.operators.graph import (
     tag_vertices,
     user_vertices,
 )
-from tagweave.sources.storage import run_dir
+from tagweave.sources.storage import run_dir, write_parquet, written_once
 from tagweave.sources.tables import Tables
 
 
@@ -219,16 +219,38 @@ def network_stats_approx_report(spark: SparkSession, tables_dir: str,
     return R.network_stats_approx(stored_or_built(spark, tables_dir, graph_dir), seeds)
 
 
+def recommend_in_batches(spark: SparkSession, graph: InterestGraph, out: str, batches: int, k: int = 10,
+                         seeds: DataFrame | None = None) -> DataFrame:
+    """Home-screen recommendations, computed and written one batch of seed users at a time.
+
+    A user's batch follows from its id, and whom a user is recommended does not depend
+    on the batch, so the rows are the same for any number of batches.  Finished batches
+    are kept when the job is started again with the same ``out``.  Caches of a batch end
+    with it, so memory and scratch space do not grow with the number of users.
+    """
+    users = (graph.vertices if seeds is None else seeds).select("user_id")
+    parts = []
+    for number in range(batches):
+        batch = users.where(F.pmod(F.xxhash64("user_id"), F.lit(batches)) == number)
+        with cache_scope():
+            parts.append(f"{out}/batch_{number}_of_{batches}")
+            written_once(spark, parts[-1], lambda: R.recommendation_bundle(graph, batch, k))
+    return spark.read.parquet(*parts)
+
+
 @cache_scope()
 def recommendation_bundle_job(spark: SparkSession, tables_dir: str, k: int = 10,
                               seeds: DataFrame | None = None, out: str | None = None,
-                              graph_dir: str | None = None) -> DataFrame:
-    """Home-screen bundle for every seed, written as one table and read back."""
+                              graph_dir: str | None = None, batches: int = 1) -> DataFrame:
+    """Home-screen bundle for every seed, written as one table and read back.
+
+    A large network needs several ``batches`` of seeds, each written as a table of its own.
+    """
     out = out or run_dir(spark, "recommendation_bundle")
     g = stored_or_built(spark, tables_dir, graph_dir).persist()
-    bundle = R.recommendation_bundle(g, seeds, k)
-    bundle.write.mode("overwrite").parquet(out)
-    return spark.read.schema(bundle.schema).parquet(out)
+    if batches > 1:
+        return recommend_in_batches(spark, g, out, batches, k, seeds)
+    return write_parquet(R.recommendation_bundle(g, seeds, k), out)
 
 
 def classify_tags_report(spark: SparkSession, tables_dir: str) -> DataFrame:

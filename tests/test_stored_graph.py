@@ -6,7 +6,7 @@ import datetime as dt
 
 from tagweave.operators.graph import InterestGraph
 from tagweave.operators.recommend import recommendation_bundle
-from tagweave.plans import change_runs, stored_graph
+from tagweave.plans import change_runs, graph_jobs, stored_graph
 from tagweave.sources.storage import path_exists
 from tests.conftest import assert_same, normalise, rewrite_tables, spark_rows, tables
 from tests.test_changes import REQUEST, requests, simulate
@@ -56,7 +56,7 @@ def test_without_additions_the_rows_are_those_of_the_tables(spark, scratch):
 def test_restart_keeps_finished_batches_and_merging_again_changes_nothing(spark, scratch, monkeypatch):
     small_network(spark, scratch, True)
     out = f"{scratch}/out"
-    whole, calls = stored_graph.recommendation_bundle, []
+    whole, calls = graph_jobs.R.recommendation_bundle, []
 
     def stops_at_the_second(g, seeds, k):
         calls.append(seeds)
@@ -64,7 +64,7 @@ def test_restart_keeps_finished_batches_and_merging_again_changes_nothing(spark,
             raise RuntimeError("stopped for the test")
         return whole(g, seeds, k)
 
-    monkeypatch.setattr(stored_graph, "recommendation_bundle", stops_at_the_second)
+    monkeypatch.setattr(graph_jobs.R, "recommendation_bundle", stops_at_the_second)
     try:
         stored_graph.recommend_from_graph(spark, scratch, out=out, batches=3)
     except RuntimeError:
