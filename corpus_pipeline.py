@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tagweave.llm import benchmark_overlap, line_dedup, near_duplicates, tokenizer, toxicity
 from tagweave.llm.jobs import rank_file, send_package
 from tagweave.llm.rows import free_name, with_row_ids
-from tagweave.sources.storage import run_dir, write_parquet
+from tagweave.sources.storage import run_dir, write_and_release
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -73,5 +73,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "corpus")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        docs = write_parquet(stage(spark, docs, tables_dir), f"{folder}/{number}")
+        docs = write_and_release(stage(spark, docs, tables_dir), f"{folder}/{number}")
     return docs

@@ -16,6 +16,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; a local-mode session without one gets a private folder."""
@@ -59,6 +61,20 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     )
 
 
+def write_and_release(df: DataFrame, path: str) -> DataFrame:
+    """Like ``write_parquet``, and free the disk that the shuffles behind ``df`` took as soon as it is written.
+
+    For steps of a long job, whose shuffle files would otherwise stay until the driver collects garbage.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return write_parquet(df, path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+
+
 def written_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
     """The table at ``path``, made and written only if no earlier run finished writing it.
 
