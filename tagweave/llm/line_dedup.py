@@ -2,19 +2,21 @@
 
 A line's tokens are its distinct words; text in scripts that put no spaces between words
 counts as its runs of three characters.  The tokens of each line are ordered from rare to
-common; two lines of Jaccard similarity t or more then share a token within the first
-``size - ceil(t * size) + 1`` of both (prefix filter).  Pairs that share one are kept
-only if their sizes (length filter), the places of the shared token (positional filter)
-and 128-bit parity maps of the two sets allow the similarity, and are verified on the
-full token sets.  Every line that resembles an earlier one, by document id and then line
+common.  Of two lines of Jaccard similarity t or more (0.8 at least), few tokens differ, and each of them
+parts at most two neighbours in that order; so both lines share two neighbouring tokens within
+their first ``floor(2 * (1 - t) * size) + 1`` neighbours (prefix filter).  Pairs of tokens are
+shared by far fewer lines than single ones.  Lines that share one are kept as candidates only if their sizes
+(length filter), the places of the shared tokens (positional filter) and 128-bit parity maps
+of the two sets allow the similarity, and are verified on the full token sets, which are read again for
+candidates only.  Every line that resembles an earlier one, by document id and then line
 number, is removed; the first of each group of copies stays.
 
-Rarity comes from a table of 2**22 counters over hashes of all words of all documents.  Any
+Rarity comes from a table of 2**20 counters over hashes of all words of all documents.  Any
 common order keeps the filters exact, so collisions between counters cost speed, not
-results.  Equal token sets are one class and are compared once.  A token that many
-classes share is first compared with its earliest class only, which settles groups of
-near copies without expanding them into pairs; what remains is compared with all
-earlier classes.
+results.  Equal token sets are one class and are compared once.  Each class is first verified against its likeliest
+earlier candidate, and against the others only if that fails.  Where many classes share two neighbouring tokens,
+only the earliest of them is a candidate at first, which settles groups of near copies without expanding them
+into pairs; what remains is compared with all earlier classes.
 
 Lines of fewer than ``min_tokens`` distinct tokens and fewer than ``min_chars`` characters
 besides white space always stay: repeating "Yes." is not copying.  A null text stays null, and an empty one
@@ -34,23 +36,24 @@ from pyspark.sql import functions as F
 
 from tagweave.llm.rows import free_name, with_row_ids
 from tagweave.llm.wordhash import BASE, distinct, groups, mix, words
-from tagweave.sources.storage import run_dir, write_parquet
+from tagweave.sources.storage import run_dir, write_and_release
 
-COUNTERS = 1 << 22
+COUNTER_BITS = 20
+COUNTERS, BLOCK = 1 << COUNTER_BITS, 1 << 8
+MARKS, PART = 1 << 26, 1 << 15  # bits that mark wanted lines, in parts as large as Spark's bitmaps
 LINE_BITS, RANK_BITS, HASH_BITS = 20, 8, 36
-COMMON = 64  # classes sharing a token, beyond which its earliest class is tried first
+COMMON = 64  # classes sharing two neighbours, beyond which the earliest class is tried first
 RUN = 3  # characters to a token in scripts without spaces
 # The first two UTF-8 bytes of their characters: Thai to Tibetan, Burmese, Khmer, Chinese and Japanese.
 UNSPACED = np.zeros(1 << 16, dtype=bool)
 for _first, _last in ((0xE0B8, 0xE0BF), (0xE180, 0xE181), (0xE19E, 0xE19F), (0xE2BA, 0xE2BF), (0xE380, 0xE9BF),
                       (0xEFBC, 0xEFBE), (0xF0A0, 0xF0B3)):
     UNSPACED[_first:_last + 1] = True
-LINE_COLUMNS = ("id long, line int, size int, digest0 long, digest1 long, map0 long, map1 long, "
-                "prefix array<int>, tokens array<int>")
+LINE_COLUMNS = "id long, line int, size int, digest0 long, digest1 long, map0 long, map1 long, skipped int, prefix binary"
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - 22)).astype(np.int64)
+    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
 def tokens_in_order(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -80,26 +83,39 @@ def tokens_in_order(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 def rarity_ranks(documents: DataFrame, text: str) -> np.ndarray:
     """For each counter, the rounded logarithm of how many words fall to it (0: at most one)."""
 
+    def blocks(numbers: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int32)), pa.array([t.tobytes() for t in totals], pa.binary())],
+                                          ["block", "totals"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
             for _, _, texts in groups(batch.column(0).to_pylist()):
                 np.add.at(totals, _counter(tokens_in_order(b"\n".join(texts))[0]), 1)
-        used = np.flatnonzero(totals)
-        for at in range(0, len(used), 1 << 16):
-            part = used[at:at + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(totals[part])], ["counter", "n"])
+        totals = totals.reshape(-1, BLOCK)
+        used = np.flatnonzero(totals.any(axis=1))
+        yield blocks(used, totals[used])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, totals in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                sums[block] = sums.get(block, 0) + np.frombuffer(totals, dtype=np.int64)
+        if sums:
+            n = np.stack(list(sums.values()))
+            yield blocks(np.array(list(sums)), np.minimum(np.ceil(8 * np.log2(np.maximum(n, 1))), 255).astype(np.uint8))
 
-    counts = documents.select(F.col(text).alias("text")).mapInArrow(count, "counter long, n long")
-    counts = counts.groupBy("counter").agg(F.sum("n").alias("n")).where("n > 1").select(
-        F.col("counter").cast("int"), F.least(F.ceil(8 * F.log2("n")), F.lit(255)).cast("short").alias("rank")).toArrow()
-    ranks = np.zeros(COUNTERS, dtype=np.uint8)  # the size of the table bounds what reaches the driver
-    ranks[counts.column("counter").to_numpy()] = counts.column("rank").to_numpy()
-    return ranks
+    schema = "block int, totals binary"
+    counts = documents.select(F.col(text).alias("text")).mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
+    ranks = np.zeros((COUNTERS // BLOCK, BLOCK), dtype=np.uint8)  # the size of the table bounds what reaches the driver
+    for block, row in counts.collect():
+        ranks[block] = np.frombuffer(row, dtype=np.uint8)
+    return ranks.ravel()
 
 
-def prefix_length(sizes: np.ndarray, percent: int) -> np.ndarray:
-    return sizes - -(-sizes * percent // 100) + 1
+def neighbours_compared(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many pairs of neighbouring tokens, from the rarest on, hold one that any similar line shares."""
+    return np.minimum(2 * (100 - percent) * sizes // 100 + 1, sizes - 1)
 
 
 def line_sets(texts: list[bytes], ranks: np.ndarray, min_tokens: int, min_chars: int,
@@ -140,8 +156,11 @@ def line_sets(texts: list[bytes], ranks: np.ndarray, min_tokens: int, min_chars:
         bit = np.uint64(1) << (spread & np.uint64(63))
         upper = (spread & np.uint64(64)).astype(bool)
         within = np.arange(len(keys)) - np.repeat(firsts, sizes)
-        # A token that occurs once anywhere can't be shared.
-        in_prefix = (within < np.repeat(prefix_length(sizes, percent), sizes)) & (tokens >> np.uint64(HASH_BITS) > 0)
+        # A token that occurs once anywhere can't be shared; such tokens come first.
+        skipped = np.add.reduceat((tokens >> np.uint64(HASH_BITS) == 0).astype(np.int64), firsts)
+        compared = neighbours_compared(sizes, percent)
+        prefix_sizes = np.where(compared > skipped, compared - skipped + 1, 0)
+        in_prefix = (within >= np.repeat(skipped, sizes)) & (within < np.repeat(skipped + prefix_sizes, sizes))
         text_of = np.searchsorted(text_first, lines, side="right") - 1
         yield {
             "text": text_of, "line": lines - text_first[text_of], "size": sizes,
@@ -149,45 +168,118 @@ def line_sets(texts: list[bytes], ranks: np.ndarray, min_tokens: int, min_chars:
             "digest1": np.bitwise_xor.reduceat(spread * np.uint64(3), firsts).view(np.int64),
             "map0": np.bitwise_xor.reduceat(np.where(upper, np.uint64(0), bit), firsts).view(np.int64),
             "map1": np.bitwise_xor.reduceat(np.where(upper, bit, np.uint64(0)), firsts).view(np.int64),
-            "tokens": tokens.astype(np.uint32).view(np.int32), "in_prefix": in_prefix,
-            "prefix_sizes": np.add.reduceat(in_prefix.astype(np.int64), firsts),
-            "skipped": np.add.reduceat((within < np.repeat(prefix_length(sizes, percent), sizes)) & ~in_prefix, firsts),
+            "tokens": tokens.astype(np.uint32).view(np.int32), "skipped": skipped, "in_prefix": in_prefix,
+            "prefix_sizes": prefix_sizes,
         }
 
 
-def tokenised_lines(documents: DataFrame, key: str, text: str, ranks: Broadcast, min_tokens: int,
-                    min_chars: int, percent: int) -> DataFrame:
-    names = [c.split()[0] for c in LINE_COLUMNS.split(", ")]
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(sizes)).astype(np.int32)
+
+
+def _texts(documents: DataFrame, key: str, text: str) -> DataFrame:
+    return documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+
 
-    def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(values))
+def sketched_lines(documents: DataFrame, key: str, text: str, ranks: Broadcast, min_tokens: int,
+                   min_chars: int, percent: int) -> DataFrame:
+    """What the search for candidates needs of every line, without its full token set."""
+    names = [c.split()[0] for c in LINE_COLUMNS.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
             for first, _, texts in groups(batch.column(1).to_pylist()):
                 for x in line_sets(texts, ranks.value, min_tokens, min_chars, percent):
+                    prefix = pa.Array.from_buffers(pa.binary(), len(x["line"]), [
+                        None, pa.py_buffer(_offsets(4 * x["prefix_sizes"])), pa.py_buffer(x["tokens"][x["in_prefix"]])])
                     yield pa.RecordBatch.from_arrays([
                         ids.take(pa.array(x["text"] + first)), pa.array(x["line"].astype(np.int32)),
                         pa.array(x["size"].astype(np.int32)),
                         *(pa.array(x[c]) for c in ("digest0", "digest1", "map0", "map1")),
-                        lists(x["tokens"][x["in_prefix"]], x["prefix_sizes"]), lists(x["tokens"], x["size"])], names)
+                        pa.array(x["skipped"].astype(np.int32)), prefix], names)
+
+    return _texts(documents, key, text).mapInArrow(run, LINE_COLUMNS)
+
+
+def token_sets(documents: DataFrame, key: str, text: str, ranks: Broadcast, min_tokens: int, min_chars: int,
+               percent: int, wanted: DataFrame) -> DataFrame:
+    """``(id, line, tokens)`` of the lines with a digest in ``wanted``, and of few others."""
+    mark = F.col("digest0").bitwiseAND(F.lit(MARKS - 1))
+    parts = wanted.groupBy(F.floor(mark / PART).cast("int").alias("part")).agg(
+        F.bitmap_construct_agg((mark % PART).cast("long")).alias("bits")).collect()
+    table = np.zeros((MARKS // PART, PART // 8), dtype=np.uint8)  # of fixed size, whatever the number of lines
+    for part, bits in parts:
+        table[part] = np.frombuffer(bits, dtype=np.uint8)
+    marks = documents.sparkSession.sparkContext.broadcast(table.ravel())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0)
+            for first, _, texts in groups(batch.column(1).to_pylist()):
+                for x in line_sets(texts, ranks.value, min_tokens, min_chars, percent):
+                    at = x["digest0"] & (MARKS - 1)
+                    marked = (marks.value[at >> 3] >> (at & 7) & 1).astype(bool)
+                    yield pa.RecordBatch.from_arrays([
+                        ids.take(pa.array(x["text"][marked] + first)), pa.array(x["line"][marked].astype(np.int32)),
+                        pa.ListArray.from_arrays(pa.array(_offsets(x["size"][marked])),
+                                                 pa.array(x["tokens"][np.repeat(marked, x["size"])]))], ["id", "line", "tokens"])
+
+    return _texts(documents, key, text).mapInArrow(run, "id long, line int, tokens array<int>")
+
+
+def neighbour_index(classes: DataFrame) -> DataFrame:
+    """``(key, id, line, place)`` for the neighbouring tokens in each prefix that more than one class has."""
+    names = ["key", "id", "line", "place"]
 
-    rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, LINE_COLUMNS)
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefixes = batch.column(3).to_pylist()
+            sizes = np.array([len(p) // 4 for p in prefixes], dtype=np.int64)
+            tokens = np.frombuffer(b"".join(prefixes), dtype=np.uint32).astype(np.uint64)
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            at = np.flatnonzero(row[1:] == row[:-1])
+            place = at - (np.cumsum(sizes) - sizes)[row[at]] + batch.column(2).to_numpy()[row[at]]
+            rows = pa.array(row[at])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(mix(tokens[at] * BASE + tokens[at + 1]).view(np.int64)), batch.column(0).take(rows),
+                batch.column(1).take(rows), pa.array(place.astype(np.int32))], names)
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_repeats = None, False  # the last row, whose successor is in the next batch
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if held is not None:
+                batch = pa.concat_batches([held, batch])
+            found = batch.column(0).to_numpy()
+            same = found[1:] == found[:-1]
+            repeats = np.append(held_repeats, same)
+            yield batch.slice(0, len(found) - 1).filter(pa.array(repeats[:-1] | same))
+            held, held_repeats = batch.slice(len(found) - 1), repeats[-1]
+        if held_repeats:
+            yield held
+
+    schema = "key long, id long, line int, place int"
+    rows = classes.select("id", "line", "skipped", "prefix").mapInArrow(keys, schema)
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(repeated, schema)
+
+
+def _differ(a: str, b: str) -> Column:
+    """In how many bits the parity maps differ: at most as many as tokens differ."""
+    return F.bit_count(F.col(f"{a}.map0").bitwiseXOR(F.col(f"{b}.map0"))) + F.bit_count(
+        F.col(f"{a}.map1").bitwiseXOR(F.col(f"{b}.map1")))
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
-    """Length, positional and parity filters on two token rows."""
-    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    """Length, positional and parity filters on two index rows."""
+    size_a, size_b, place_a, place_b = (F.col(f"{side}.{c}") for c in ("size", "place") for side in (a, b))
     union_share = 100 + percent
     needed = (size_a + size_b) * percent  # union_share * the smallest overlap that reaches the threshold
-    after = F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place"))
-    differ = F.bit_count(F.col(f"{a}.map0").bitwiseXOR(F.col(f"{b}.map0"))) + F.bit_count(
-        F.col(f"{a}.map1").bitwiseXOR(F.col(f"{b}.map1")))
+    most = F.least(place_a, place_b) + F.least(size_a - place_a, size_b - place_b)
     return ((F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent)
-            & (after * union_share >= needed)
-            & ((size_a + size_b - differ) * union_share >= 2 * needed))
+            & (most * union_share >= needed)
+            & ((size_a + size_b - _differ(a, b)) * union_share >= 2 * needed))
 
 
 def _follows(a: str, b: str) -> Column:
@@ -196,53 +288,64 @@ def _follows(a: str, b: str) -> Column:
         (F.col(f"{a}.id") == F.col(f"{b}.id")) & (F.col(f"{a}.line") > F.col(f"{b}.line")))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
+    """``(id, line, early)`` for index rows that share a key and may be similar; ``early`` starts with the likeliest."""
+    return later.alias("l").join(earlier.alias("e"), [
+        F.col("l.key") == F.col("e.key"), _follows("l", "e"), _may_match("l", "e", percent)]).select(
+        "l.id", "l.line", F.struct(_differ("l", "e").alias("differ"), "e.id", "e.line").alias("early"))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The classes ``(id, line)`` that resemble the earlier class they are paired with."""
-    sides = pairs.select("id", "line").unionByName(pairs.select(F.col("early.id"), F.col("early.line"))).distinct()
-    sets = lines.select("id", "line", "tokens").join(sides, ["id", "line"], "left_semi").dropDuplicates(["id", "line"])
-    sets = write_parquet(sets, run_dir(pairs.sparkSession, "line-tokens"))
-    early = sets.select(F.struct("id", "line").alias("early"), F.col("tokens").alias("early_tokens"))
+    early = sets.select(F.col("id").alias("early_id"), F.col("line").alias("early_line"), F.col("tokens").alias("early_tokens"))
     common = F.size(F.array_intersect("tokens", "early_tokens"))
-    return pairs.join(sets, ["id", "line"]).join(early, "early").where(
+    pairs = pairs.select("id", "line", F.col("early.id").alias("early_id"), F.col("early.line").alias("early_line"))
+    return pairs.join(sets, ["id", "line"]).join(early, ["early_id", "early_line"]).where(
         common * 100 >= (F.size("tokens") + F.size("early_tokens") - common) * percent).select("id", "line").distinct()
 
 
 def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80,
                    min_tokens: int = 5, min_chars: int = 40) -> DataFrame:
     """``(id, line)`` of every line that resembles an earlier one; lines count from 0, and ids must be unique."""
+    if percent < 80:
+        raise ValueError("lines are compared from a similarity of 80 percent on")
     spark = documents.sparkSession
     folder = run_dir(spark, "line-dedup")
     ranks = spark.sparkContext.broadcast(rarity_ranks(documents, text))
-    lines = write_parquet(tokenised_lines(documents, key, text, ranks, min_tokens, min_chars, percent), f"{folder}/lines")
+    how = (key, text, ranks, min_tokens, min_chars, percent)
+    lines = write_and_release(sketched_lines(documents, *how), f"{folder}/lines")
     digest = ["size", "digest0", "digest1"]
-    classes = lines.groupBy(*digest).agg(F.min(F.struct("id", "line", "map0", "map1", "prefix")).alias("m"))
-    classes = write_parquet(classes.select(*digest, "m.*"), f"{folder}/classes")
+    classes = lines.groupBy(*digest).agg(F.min(F.struct("id", "line", "map0", "map1", "skipped", "prefix")).alias("m"))
+    classes = write_and_release(classes.select(*digest, "m.*"), f"{folder}/classes")
+
+    shared = write_and_release(neighbour_index(classes), f"{folder}/shared")
+    counts = shared.groupBy("key").agg((F.count(F.lit(1)) > COMMON).alias("common"))
+    index = shared.join(classes.select("id", "line", "size", "digest0", "map0", "map1"), ["id", "line"]).join(
+        counts.where("common"), "key", "left")
+    index = write_and_release(index, f"{folder}/index")
+    rare, common = index.where("common IS NULL"), index.where("common")
+    earliest = common.groupBy("key").agg(F.min(F.struct("id", "line", "size", "map0", "map1", "place")).alias("e"))
+    pairs = _candidates(rare, rare, percent).unionByName(_candidates(common, earliest.select("key", "e.*"), percent))
+    pairs = write_and_release(pairs.groupBy("id", "line").agg(F.collect_set("early").alias("early")), f"{folder}/pairs")
+
+    sides = pairs.select("id", "line").unionByName(pairs.select(F.explode("early").alias("e")).select("e.id", "e.line"))
+    wanted = classes.join(sides, ["id", "line"], "left_semi").select("digest0").unionByName(common.select("digest0"))
+    sets = token_sets(documents, *how, wanted).join(classes.select("id", "line"), ["id", "line"], "left_semi")
+    sets = write_and_release(sets, f"{folder}/sets")
+    likeliest = pairs.select("id", "line", F.array_min("early").alias("early"))
+    settled = write_and_release(_verified(likeliest, sets, percent), f"{folder}/settled")
+    others = pairs.where(F.size("early") > 1).join(settled, ["id", "line"], "left_anti").select(
+        "id", "line", F.explode(F.array_except("early", F.array(F.array_min("early")))).alias("early"))
+    unsettled = common.join(settled, ["id", "line"], "left_anti")
+    others = others.unionByName(_candidates(unsettled, common, percent)).distinct()
+    later = settled.unionByName(_verified(others, sets, percent))
 
-    index = classes.select("id", "line", "size", "map0", "map1", F.posexplode("prefix").alias("place", "token"))
     order = F.struct("id", "line")
-    shared = index.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    index = write_parquet(index.join(shared, "token"), f"{folder}/index")
-    common = index.where(F.col("n") > COMMON)
-    earliest = common.groupBy("token").agg(F.min(F.struct("id", "line", "size", "map0", "map1", "place")).alias("e"))
-    tried = common.alias("l").join(earliest.select("token", "e.*").alias("e"), "token").where(
-        _follows("l", "e") & _may_match("l", "e", percent))
-    tried = tried.groupBy("l.id", "l.line").agg(F.min(F.struct("e.id", "e.line")).alias("early"))
-    tried = write_parquet(tried, f"{folder}/tried")
-    settled = write_parquet(_verified(tried, lines, percent), f"{folder}/settled")
-
-    def earlier(later: DataFrame, rows: DataFrame) -> DataFrame:
-        return later.alias("l").join(rows.alias("e"), [
-            F.col("l.token") == F.col("e.token"), _follows("l", "e"), _may_match("l", "e", percent)]).select("l.id", "l.line", F.struct("e.id", "e.line").alias("early"))
-
-    rare = index.where(F.col("n") <= COMMON)
-    pairs = earlier(rare, rare).unionByName(earlier(common.join(settled, ["id", "line"], "left_anti"), common))
-    pairs = write_parquet(pairs.distinct(), f"{folder}/pairs")
-    later = settled.unionByName(_verified(pairs, lines, percent)).distinct()
-
     flagged = classes.select(*digest, order.alias("first")).join(
         later.select(order.alias("first"), F.lit(True).alias("gone")), "first", "left")
-    return lines.select("id", "line", *digest).join(flagged, digest).where(
+    gone = lines.select("id", "line", *digest).join(flagged, digest).where(
         F.coalesce("gone", F.lit(False)) | (order != F.col("first"))).select("id", "line")
+    return write_and_release(gone, f"{folder}/gone")
 
 
 def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80,
@@ -255,7 +358,7 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     rows, _ = with_row_ids(documents, key, row_id, unique=True)
     gone = repeated_lines(rows, row_id, text, percent, min_tokens, min_chars).distinct().groupBy("id").agg(
         F.collect_list("line").alias("gone"))
-    joined = rows.select(F.struct("*").alias("d")).join(gone, F.col(f"d.{row_id}") == F.col("id"), "left")
+    joined = rows.select(F.struct("*").alias("d")).join(gone.hint("shuffle_hash"), F.col(f"d.{row_id}") == F.col("id"), "left")
     parts = F.split(F.col(f"d.{text}"), "\n", -1)
     stay = F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone"), lambda i: F.get(parts, i))
     cleaned = F.when(F.col("gone").isNull(), F.col(f"d.{text}")).otherwise(F.array_join(stay, "\n"))
