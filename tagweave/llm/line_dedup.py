@@ -6,7 +6,7 @@ common.  Of two lines of Jaccard similarity t or more (0.8 at least), few tokens
 parts at most two neighbours in that order; so both lines share two neighbouring tokens within
 their first ``floor(2 * (1 - t) * size) + 1`` neighbours (prefix filter).  Pairs of tokens are
 shared by far fewer lines than single ones.  Lines that share one are kept as candidates only if their sizes
-(length filter), the places of the shared tokens (positional filter) and 128-bit parity maps
+(length filter), the places of the shared tokens (positional filter) and 64-bit parity maps
 of the two sets allow the similarity, and are verified on the full token sets, which are read again for
 candidates only.  Every line that resembles an earlier one, by document id and then line
 number, is removed; the first of each group of copies stays.
@@ -26,6 +26,7 @@ all others.  All columns are kept.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,7 +50,7 @@ UNSPACED = np.zeros(1 << 16, dtype=bool)
 for _first, _last in ((0xE0B8, 0xE0BF), (0xE180, 0xE181), (0xE19E, 0xE19F), (0xE2BA, 0xE2BF), (0xE380, 0xE9BF),
                       (0xEFBC, 0xEFBE), (0xF0A0, 0xF0B3)):
     UNSPACED[_first:_last + 1] = True
-LINE_COLUMNS = "id long, line int, size int, digest0 long, digest1 long, map0 long, map1 long, skipped int, prefix binary"
+LINE_COLUMNS = "id long, line int, size int, digest0 long, digest1 long, parity long, skipped int, prefix binary"
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
@@ -154,7 +155,6 @@ def line_sets(texts: list[bytes], ranks: np.ndarray, min_tokens: int, min_chars:
         tokens = keys & np.uint64((1 << (RANK_BITS + HASH_BITS)) - 1)
         spread = mix(tokens)
         bit = np.uint64(1) << (spread & np.uint64(63))
-        upper = (spread & np.uint64(64)).astype(bool)
         within = np.arange(len(keys)) - np.repeat(firsts, sizes)
         # A token that occurs once anywhere can't be shared; such tokens come first.
         skipped = np.add.reduceat((tokens >> np.uint64(HASH_BITS) == 0).astype(np.int64), firsts)
@@ -166,8 +166,7 @@ def line_sets(texts: list[bytes], ranks: np.ndarray, min_tokens: int, min_chars:
             "text": text_of, "line": lines - text_first[text_of], "size": sizes,
             "digest0": np.add.reduceat(spread, firsts).view(np.int64),
             "digest1": np.bitwise_xor.reduceat(spread * np.uint64(3), firsts).view(np.int64),
-            "map0": np.bitwise_xor.reduceat(np.where(upper, np.uint64(0), bit), firsts).view(np.int64),
-            "map1": np.bitwise_xor.reduceat(np.where(upper, bit, np.uint64(0)), firsts).view(np.int64),
+            "parity": np.bitwise_xor.reduceat(bit, firsts).view(np.int64),
             "tokens": tokens.astype(np.uint32).view(np.int32), "skipped": skipped, "in_prefix": in_prefix,
             "prefix_sizes": prefix_sizes,
         }
@@ -196,7 +195,7 @@ def sketched_lines(documents: DataFrame, key: str, text: str, ranks: Broadcast,
                     yield pa.RecordBatch.from_arrays([
                         ids.take(pa.array(x["text"] + first)), pa.array(x["line"].astype(np.int32)),
                         pa.array(x["size"].astype(np.int32)),
-                        *(pa.array(x[c]) for c in ("digest0", "digest1", "map0", "map1")),
+                        *(pa.array(x[c]) for c in ("digest0", "digest1", "parity")),
                         pa.array(x["skipped"].astype(np.int32)), prefix], names)
 
     return _texts(documents, key, text).mapInArrow(run, LINE_COLUMNS)
@@ -229,7 +228,7 @@ def token_sets(documents: DataFrame, key: str, text: str, ranks: Broadcast, min_
 
 
 def neighbour_index(classes: DataFrame) -> DataFrame:
-    """``(key, id, line, place)`` for the neighbouring tokens in each prefix that more than one class has."""
+    """``(key, id, line, place, common)`` for the neighbouring tokens in each prefix that more than one class has."""
     names = ["key", "id", "line", "place"]
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,29 +245,35 @@ def neighbour_index(classes: DataFrame) -> DataFrame:
                 batch.column(1).take(rows), pa.array(place.astype(np.int32))], names)
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_repeats = None, False  # the last row, whose successor is in the next batch
-        for batch in batches:
-            if not batch.num_rows:
+        held, many = None, None  # the rows of a key that may go on in the next batch, or that key if it is common
+        for batch in itertools.chain(batches, [None]):
+            if batch is None or not batch.num_rows:
+                rows = held
+            else:
+                rows = batch if held is None else pa.concat_batches([held, batch])
+            if rows is None:
                 continue
-            if held is not None:
-                batch = pa.concat_batches([held, batch])
-            found = batch.column(0).to_numpy()
-            same = found[1:] == found[:-1]
-            repeats = np.append(held_repeats, same)
-            yield batch.slice(0, len(found) - 1).filter(pa.array(repeats[:-1] | same))
-            held, held_repeats = batch.slice(len(found) - 1), repeats[-1]
-        if held_repeats:
-            yield held
+            found = rows.column(0).to_numpy()
+            starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+            sizes = np.diff(starts, append=len(found))
+            common = (sizes > COMMON) | (found[starts] == many if many is not None else False)
+            held = None
+            if batch is not None and not common[-1]:
+                held, sizes, common = rows.slice(starts[-1]), sizes[:-1], common[:-1]
+            many = found[-1] if held is None else None
+            shared = np.repeat((sizes > 1) | common, sizes)
+            yield pa.RecordBatch.from_arrays(
+                [*rows.slice(0, len(shared)).filter(pa.array(shared)).columns, pa.array(np.repeat(common, sizes)[shared])],
+                [*names, "common"])
 
     schema = "key long, id long, line int, place int"
     rows = classes.select("id", "line", "skipped", "prefix").mapInArrow(keys, schema)
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(repeated, schema)
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(repeated, f"{schema}, common boolean")
 
 
 def _differ(a: str, b: str) -> Column:
     """In how many bits the parity maps differ: at most as many as tokens differ."""
-    return F.bit_count(F.col(f"{a}.map0").bitwiseXOR(F.col(f"{b}.map0"))) + F.bit_count(
-        F.col(f"{a}.map1").bitwiseXOR(F.col(f"{b}.map1")))
+    return F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
@@ -315,21 +320,18 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     how = (key, text, ranks, min_tokens, min_chars, percent)
     lines = write_and_release(sketched_lines(documents, *how), f"{folder}/lines")
     digest = ["size", "digest0", "digest1"]
-    classes = lines.groupBy(*digest).agg(F.min(F.struct("id", "line", "map0", "map1", "skipped", "prefix")).alias("m"))
+    classes = lines.groupBy(*digest).agg(F.min(F.struct("id", "line", "parity", "skipped", "prefix")).alias("m"))
     classes = write_and_release(classes.select(*digest, "m.*"), f"{folder}/classes")
 
     shared = write_and_release(neighbour_index(classes), f"{folder}/shared")
-    counts = shared.groupBy("key").agg((F.count(F.lit(1)) > COMMON).alias("common"))
-    index = shared.join(classes.select("id", "line", "size", "digest0", "map0", "map1"), ["id", "line"]).join(
-        counts.where("common"), "key", "left")
-    index = write_and_release(index, f"{folder}/index")
-    rare, common = index.where("common IS NULL"), index.where("common")
-    earliest = common.groupBy("key").agg(F.min(F.struct("id", "line", "size", "map0", "map1", "place")).alias("e"))
+    index = write_and_release(shared.join(classes.select("id", "line", "size", "parity"), ["id", "line"]), f"{folder}/index")
+    rare, common = index.where("NOT common"), index.where("common")
+    earliest = common.groupBy("key").agg(F.min(F.struct("id", "line", "size", "parity", "place")).alias("e"))
     pairs = _candidates(rare, rare, percent).unionByName(_candidates(common, earliest.select("key", "e.*"), percent))
     pairs = write_and_release(pairs.groupBy("id", "line").agg(F.collect_set("early").alias("early")), f"{folder}/pairs")
 
     sides = pairs.select("id", "line").unionByName(pairs.select(F.explode("early").alias("e")).select("e.id", "e.line"))
-    wanted = classes.join(sides, ["id", "line"], "left_semi").select("digest0").unionByName(common.select("digest0"))
+    wanted = classes.join(sides.unionByName(common.select("id", "line")), ["id", "line"], "left_semi").select("digest0")
     sets = token_sets(documents, *how, wanted).join(classes.select("id", "line"), ["id", "line"], "left_semi")
     sets = write_and_release(sets, f"{folder}/sets")
     likeliest = pairs.select("id", "line", F.array_min("early").alias("early"))
