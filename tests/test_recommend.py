@@ -217,6 +217,17 @@ def test_split_hot_keys_pairs_every_row_once(spark):
         spark.conf.unset("tagweave.hot_key_rows")
 
 
+def test_sides_of_a_split_join_are_never_gathered_in_the_driver(spark):
+    from tagweave.operators.graph import split_hot_keys
+    # A small table whose rows explode into many: its size estimate is far below what it holds.
+    rows = spark.range(20).select("id", F.explode(F.sequence(F.lit(0), F.lit(500))).alias("k"))
+    a, b = split_hot_keys(rows, "k", rows, "k")
+    joined = a.alias("a").join(b.alias("b"), ["k", "_bucket"])
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=merge" in plan
+    assert joined.count() == 501 * 20 * 20
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_graph_results_do_not_depend_on_hot_key_splitting(spark, scale):
     folder = tables(scale)
