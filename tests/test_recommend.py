@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagweave.operators import recommend as R
+from tagweave.operators import two_steps
 from tagweave.operators.cards import card_connections, match_cards
 from tagweave.operators.graph import InterestGraph
 from tagweave.sources.tables import SCHEMAS, Tables
@@ -267,3 +268,35 @@ def test_reach_by_bitmaps_equals_reach_by_walks(spark):
     assert R.bitmaps_pay(far) is False and R.bitmaps_pay(far.limit(0)) is False
     tight = [(a, b) for a in range(80) for b in range(80) if a != b]
     assert R.bitmaps_pay(spark.createDataFrame(tight, "src long, dst long")) is True
+
+
+@pytest.mark.parametrize("friendships, walks", [(8_000_000, 500_000_000), (40, 100)])
+def test_two_steps_counts_every_walk_in_any_number_of_blocks(spark, monkeypatch, friendships, walks):
+    monkeypatch.setattr(two_steps, "BLOCK_FRIENDSHIPS", friendships)
+    monkeypatch.setattr(two_steps, "BLOCK_WALKS", walks)
+    rng = random.Random(3)
+    ids = [-7, *rng.sample(range(10**12), 400)]
+    pairs = {tuple(sorted(rng.sample(ids[:60], 2))) for _ in range(250)} | {
+        tuple(sorted(rng.sample(ids, 2))) for _ in range(150)} | {tuple(sorted((ids[0], u))) for u in ids[1:120]}
+    around = defaultdict(set)
+    for a, b in pairs:
+        around[a].add(b)
+        around[b].add(a)
+    friends = spark.createDataFrame([(a, b) for a, found in around.items() for b in found], "src long, dst long")
+    reach, best = {}, {}
+    for u, found in around.items():
+        shared = {w: len(found & around[w]) for m in found for w in around[m] if w != u}
+        reach[u] = len(shared)
+        best[u] = sorted((-n, w) for w, n in shared.items() if w not in found)[:3]
+    got, listed = defaultdict(int), defaultdict(list)
+    for r in two_steps.two_steps(friends, None, 3).collect():
+        got[r.user_id] += r.reach
+        listed[r.user_id] += [(-n, w) for w, n in zip(r.candidates, r.mutual_friends)]
+    assert dict(got) == reach
+    assert {u: sorted(found)[:3] for u, found in listed.items()} == best
+
+
+def test_two_step_walks_never_become_rows(spark):
+    friends = spark.createDataFrame([(a, b) for a in range(30) for b in range(30) if a != b], "src long, dst long")
+    plan = two_steps.two_steps(friends, None, 10)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
