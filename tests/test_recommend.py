@@ -300,3 +300,9 @@ def test_two_step_walks_never_become_rows(spark):
     friends = spark.createDataFrame([(a, b) for a in range(30) for b in range(30) if a != b], "src long, dst long")
     plan = two_steps.two_steps(friends, None, 10)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
+
+
+def test_large_tight_networks_send_no_bitmaps(spark, monkeypatch):
+    tight = spark.createDataFrame([(a, b) for a in range(80) for b in range(80) if a != b], "src long, dst long")
+    monkeypatch.setattr(R, "MOST_BITMAPS", 79 * 80 - 1)
+    assert R.bitmaps_pay(tight) is False
