@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagweave.operators import recommend as R
-from tagweave.operators import two_steps
+from tagweave.operators import nearby_tags, two_steps
 from tagweave.operators.cards import card_connections, match_cards
 from tagweave.operators.graph import InterestGraph
 from tagweave.sources.tables import SCHEMAS, Tables
@@ -156,6 +156,20 @@ def test_suggested_tags_equal_direct_sets(spark, scale):
     assert_same(spark_rows(R.suggested_tags(g)), normalise(brute_suggested(folder)), scale)
 
 
+def test_suggested_tags_in_any_number_of_blocks(spark, monkeypatch):
+    for name, value in {"BITS_BYTES": 1, "UNITED_ROWS": 3, "RANKED_TAGS": 2, "TASK_USERS": 30}.items():
+        monkeypatch.setattr(nearby_tags, name, value)
+    test_suggested_tags_equal_direct_sets(spark, "sf0.001")
+
+
+def test_people_near_a_user_never_become_rows(spark):
+    edges = spark.createDataFrame(
+        [(u, t, f"t{t:03d}") for u in range(1, 101) for t in (0, u)], "user_id long, tag_id long, tag string")
+    suggested = R.suggested_tags(InterestGraph(edges.select("user_id").distinct(), edges), None, 2)
+    assert "Join" not in suggested._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in suggested.where("user_id = 1").orderBy("rank").collect()] == [(1, 1, "t002", 1), (1, 2, "t003", 1)]
+
+
 def test_approximate_reach_is_close(spark):
     t = Tables(spark, tables("sf0.01"))
     g = InterestGraph.from_tables(t.accounts, t.interest_categories, t.account_interests).persist()
