@@ -170,6 +170,15 @@ def test_people_near_a_user_never_become_rows(spark):
     assert [tuple(r) for r in suggested.where("user_id = 1").orderBy("rank").collect()] == [(1, 1, "t002", 1), (1, 2, "t003", 1)]
 
 
+def test_votes_for_tags_never_become_rows(spark):
+    held = {1: "ab", 2: "abc", 3: "acd", 4: "bd", 5: "e"}
+    edges = spark.createDataFrame([(u, ord(t), t) for u, tags in held.items() for t in tags], "user_id long, tag_id long, tag string")
+    voted = R.collaborative_tags(InterestGraph(edges.select("user_id").distinct(), edges), None, 1)
+    assert "Join" not in voted._jdf.queryExecution().optimizedPlan().toString()
+    # c and d: users 2 and 3 give user 1's c three votes, users 3 and 4 give d two.
+    assert {tuple(r) for r in voted.collect()} == {(1, 1, "c", 3, 2), (2, 1, "d", 3, 2), (3, 1, "b", 4, 3), (4, 1, "a", 3, 3)}
+
+
 def test_approximate_reach_is_close(spark):
     t = Tables(spark, tables("sf0.01"))
     g = InterestGraph.from_tables(t.accounts, t.interest_categories, t.account_interests).persist()
