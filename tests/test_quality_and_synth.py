@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagweave.operators import quality as Q
 from tagweave.operators.graph import InterestGraph
-from tagweave.plans import graph_jobs
+from tagweave.plans import account_jobs, graph_jobs
 from tagweave.sources import synth as S
 from tagweave.sources.tables import SCHEMAS, Tables
 from tests.conftest import assert_same, duck, spark_rows, tables
@@ -180,3 +180,16 @@ def test_file_too_large_to_load_is_reported(spark, tmp_path):
     finally:
         spark.conf.unset(limit)
     assert got == {"small.png": True, "large.png": False}
+
+
+def test_many_small_photo_files_share_tasks(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"{i}.png").write_bytes(b"x" * (i + 1))
+    split = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(split, "1k")  # one file in each split
+    try:
+        checked = account_jobs.validate_photo_folder(spark, str(tmp_path))
+        assert checked.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert sorted(r.length for r in checked.where("accepted").collect()) == list(range(1, 41))
+    finally:
+        spark.conf.unset(split)
