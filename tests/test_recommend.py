@@ -329,3 +329,20 @@ def test_large_tight_networks_send_no_bitmaps(spark, monkeypatch):
     tight = spark.createDataFrame([(a, b) for a in range(80) for b in range(80) if a != b], "src long, dst long")
     monkeypatch.setattr(R, "MOST_BITMAPS", 79 * 80 - 1)
     assert R.bitmaps_pay(tight) is False
+
+
+def test_common_interests_of_popular_tags_in_small_parts(spark, monkeypatch):
+    from tagweave.operators import shared_tags
+
+    monkeypatch.setattr(shared_tags, "TAG_USERS", 7)
+    monkeypatch.setattr(shared_tags, "COMPARED", 60)
+    draw = random.Random(5)
+    held = {u: {t for t in range(12) if draw.random() < 0.7 / (1 + t / 2)} for u in range(1, 90)}
+    vertices = spark.createDataFrame([(u, f"u{u}", f"u{u}@example.com") for u in held], "user_id long, username string, email string")
+    edges = spark.createDataFrame([(u, t, f"tag {t:02}") for u in held for t in held[u]], "user_id long, tag_id long, tag string")
+    expected = []
+    for u in held:
+        shared = sorted((-len(held[u] & held[v]), v) for v in held if v != u and held[u] & held[v])[:3]
+        expected += [(u, rank, v, [f"tag {t:02}" for t in sorted(held[u] & held[v])], -n) for rank, (n, v) in enumerate(shared, 1)]
+    found = R.common_interests(InterestGraph(vertices, edges), k=3).drop("username", "email")
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
