@@ -23,7 +23,7 @@ from tagweave.operators.graph import (
     tag_vertices,
     user_vertices,
 )
-from tagweave.sources.storage import run_dir, write_parquet, written_once
+from tagweave.sources.storage import cut_lineage, run_dir, write_parquet, written_once
 from tagweave.sources.tables import Tables
 
 
@@ -131,9 +131,11 @@ def merge_graph(
         old_vertices.select("user_id", "username", "email").join(fresh.vertices, "user_id", "left_anti")
     )
     edges = old_edges.select("user_id", "tag").unionByName(new_edges).distinct()
+    # Friendships are derived from numbers, as users' tags are moved many times; stored, since numbers given anew may differ.
+    tags = cut_lineage(edges.select("tag").distinct().withColumn("tag_id", F.monotonically_increasing_id()))
     friends = (
         old_friends.select("src", "dst")
-        .unionByName(derive_friendships(edges, 2, key="tag").select("src", "dst"))
+        .unionByName(derive_friendships(edges.join(tags, "tag"), 2).select("src", "dst"))
         .distinct()
     )
     return vertices, edges, friends

@@ -193,3 +193,20 @@ def test_many_small_photo_files_share_tasks(spark, tmp_path):
         assert sorted(r.length for r in checked.where("accepted").collect()) == list(range(1, 41))
     finally:
         spark.conf.unset(split)
+
+
+def test_merged_friendships_come_from_numbered_tags(spark, monkeypatch):
+    compared, derive = [], graph_jobs.derive_friendships
+
+    def watched(edges, min_shared, key="tag_id"):
+        compared.append(dict(edges.dtypes)[key])
+        return derive(edges, min_shared, key)
+
+    monkeypatch.setattr(graph_jobs, "derive_friendships", watched)
+    none = {n: spark.createDataFrame([], SCHEMAS[n]) for n in ("accounts", "interest_categories", "account_interests")}
+    people = spark.createDataFrame([(u, f"u{u}", f"u{u}@example.com") for u in (1, 2, 3)], "user_id long, username string, email string")
+    edges = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (2, "b"), (3, "b"), (3, "B")], "user_id long, tag string")
+    old = spark.createDataFrame([(2, 3), (3, 2)], "src long, dst long")
+    _, _, friends = graph_jobs.merge_graph(people, edges, old, *none.values())
+    assert sorted(map(tuple, friends.collect())) == [(1, 2), (2, 1), (2, 3), (3, 2)]
+    assert compared == ["bigint"]
